@@ -95,3 +95,17 @@ def assert_same(spark_df, duck_rows, columns=None):
     assert len(got) == len(want), f"{len(got)} rows != {len(want)} expected"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def assert_same_large(spark_df, con, sql, folder):
+    """Compare a large Spark result with reference SQL inside DuckDB: write
+    the result to Parquet and require both multiset differences to be empty."""
+    spark_df.write.mode("overwrite").parquet(folder)
+    con.execute(f"CREATE OR REPLACE VIEW spark_result AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    cols = ", ".join(f'"{c}"' for c in spark_df.columns)
+    got = con.execute("SELECT count(*) FROM spark_result").fetchall()[0][0]
+    want = con.execute(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
+    assert got == want, f"{got} rows != {want} expected"
+    extra = con.execute(f"SELECT count(*) FROM (SELECT {cols} FROM spark_result EXCEPT ALL "
+                        f"SELECT {cols} FROM ({sql}))").fetchall()[0][0]
+    assert extra == 0, f"{extra} rows differ"
