@@ -80,8 +80,8 @@ def main(argv: list[str] | None = None) -> None:
 
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
-PARSED_ACCESS_LINES_SQL = r"""
-SELECT source_file, line_no,
+_PARSED_ROWS = r"""
+SELECT source_file, line_no, {extra}
        regexp_extract(value, '{p}', 1) AS ip_address,
        regexp_extract(value, '{p}', 2) AS client_identd,
        regexp_extract(value, '{p}', 3) AS user_id,
@@ -91,10 +91,12 @@ SELECT source_file, line_no,
        regexp_extract(value, '{p}', 7) AS protocol,
        CAST(regexp_extract(value, '{p}', 8) AS INTEGER) AS response_code,
        CAST(regexp_extract(value, '{p}', 9) AS BIGINT) AS content_size
-FROM (SELECT DISTINCT source_file, line_no, value FROM access_lines)
+FROM (SELECT DISTINCT source_file, line_no, received_at, value FROM access_lines)
 WHERE regexp_full_match(value, '{p}')
 """.replace("{p}", r'(\S+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "(\S+) (\S+) (\S+)" ([0-9]{3}) ([0-9]{1,18})')
 
+PARSED_ACCESS_LINES_SQL = _PARSED_ROWS.replace("{extra}", "")
+
 CONTENT_SIZE_STATS_SQL = f"""
 SELECT CASE WHEN count(*) > 0 THEN CAST(trunc(sum(content_size) / count(*)) AS BIGINT) END AS avg_size,
        min(content_size) AS min_size, max(content_size) AS max_size, count(*) AS lines
@@ -131,5 +133,51 @@ UNION ALL SELECT 'top_endpoint', endpoint, requests FROM ({TOP_ENDPOINTS_SQL})
 """
 
 
+# Sliding 30-second windows every 10 seconds: each line expanded to the
+# three windows holding it.
+_WINDOWED = f"""
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 30) AS window_end, * FROM (
+  SELECT (epoch_us(received_at) // 1000000) // 10 * 10 - 10 * i AS s, p.*
+  FROM ({_PARSED_ROWS.replace("{extra}", "received_at,")}) p, range(0, 3) r(i))
+"""
+
+WINDOWED_SIZE_STATS_SQL = f"""
+SELECT window_start, window_end, CAST(trunc(sum(content_size) / count(*)) AS BIGINT) AS avg_size,
+       min(content_size) AS min_size, max(content_size) AS max_size, count(*) AS lines
+FROM ({_WINDOWED}) GROUP BY window_start, window_end
+"""
+
+WINDOWED_CODE_COUNTS_SQL = f"""
+SELECT window_start, window_end, response_code, count(*) AS requests
+FROM ({_WINDOWED}) GROUP BY window_start, window_end, response_code
+"""
+
+WINDOWED_FREQUENT_IPS_SQL = f"""
+SELECT window_start, window_end, ip_address, count(*) AS requests
+FROM ({_WINDOWED}) GROUP BY window_start, window_end, ip_address HAVING count(*) > 10
+"""
+
+WINDOWED_TOP_ENDPOINTS_SQL = f"""
+SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, endpoint, requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY requests DESC, endpoint) AS rank FROM (
+    SELECT window_start, window_end, endpoint, count(*) AS requests
+    FROM ({_WINDOWED}) GROUP BY window_start, window_end, endpoint))
+WHERE rank <= 10
+"""
+
+ACCESS_LOG_WINDOW_REPORT_SQL = f"""
+SELECT window_start, window_end, 'content_size' AS report, 'avg' AS item, avg_size AS value
+FROM ({WINDOWED_SIZE_STATS_SQL})
+UNION ALL SELECT window_start, window_end, 'content_size', 'min', min_size FROM ({WINDOWED_SIZE_STATS_SQL})
+UNION ALL SELECT window_start, window_end, 'content_size', 'max', max_size FROM ({WINDOWED_SIZE_STATS_SQL})
+UNION ALL SELECT window_start, window_end, 'response_code', CAST(response_code AS VARCHAR), requests
+FROM ({WINDOWED_CODE_COUNTS_SQL})
+UNION ALL SELECT window_start, window_end, 'frequent_ip', ip_address, requests FROM ({WINDOWED_FREQUENT_IPS_SQL})
+UNION ALL SELECT window_start, window_end, 'top_endpoint', endpoint, requests FROM ({WINDOWED_TOP_ENDPOINTS_SQL})
+"""
+
+LAND_ACCESS_LOGS_SQL = "SELECT value FROM (SELECT DISTINCT source_file, line_no, value FROM access_lines)"
+
+
 if __name__ == "__main__":
     main()
