@@ -80,6 +80,10 @@ def main(argv: list[str] | None = None) -> None:
 
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
+# The access-log line pattern, matched against the whole line.
+_LINE_PATTERN = (r'(\S+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
+                 r'"(\S+) (\S+) (\S+)" ([0-9]{3}) ([0-9]{1,18})')
+
 _PARSED_ROWS = r"""
 SELECT source_file, line_no, {extra}
        regexp_extract(value, '{p}', 1) AS ip_address,
@@ -93,10 +97,15 @@ SELECT source_file, line_no, {extra}
        CAST(regexp_extract(value, '{p}', 9) AS BIGINT) AS content_size
 FROM (SELECT DISTINCT source_file, line_no, received_at, value FROM access_lines)
 WHERE regexp_full_match(value, '{p}')
-""".replace("{p}", r'(\S+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "(\S+) (\S+) (\S+)" ([0-9]{3}) ([0-9]{1,18})')
+""".replace("{p}", _LINE_PATTERN)
 
 PARSED_ACCESS_LINES_SQL = _PARSED_ROWS.replace("{extra}", "")
 
+ACCESS_LINE_QUARANTINE_SQL = r"""
+SELECT source_file, line_no, value FROM (SELECT DISTINCT source_file, line_no, value FROM access_lines)
+WHERE NOT regexp_full_match(value, '{p}')
+""".replace("{p}", _LINE_PATTERN)
+
 CONTENT_SIZE_STATS_SQL = f"""
 SELECT CASE WHEN count(*) > 0 THEN CAST(trunc(sum(content_size) / count(*)) AS BIGINT) END AS avg_size,
        min(content_size) AS min_size, max(content_size) AS max_size, count(*) AS lines

@@ -9,6 +9,7 @@ from tests.conftest import assert_same, duck
 
 CASES = [
     (plans.parsed_access_lines, plans.PARSED_ACCESS_LINES_SQL),
+    (plans.access_line_quarantine, plans.ACCESS_LINE_QUARANTINE_SQL),
     (plans.content_size_stats, plans.CONTENT_SIZE_STATS_SQL),
     (plans.response_code_counts, plans.RESPONSE_CODE_COUNTS_SQL),
     (plans.frequent_ips, plans.FREQUENT_IPS_SQL),
