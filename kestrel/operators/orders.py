@@ -114,30 +114,75 @@ def interval_client_values(orders: DataFrame, every: str = "6 seconds",
             .agg(F.sum("value").alias("value")))
 
 
-def client_total_snapshots(values: DataFrame, every_seconds: int = 6) -> DataFrame:
-    """Running totals of every client seen so far, after every interval that
-    holds orders, from per-(interval_end, client) values.
-
-    Each client's running total is valid from the interval it changed up to
-    the interval before its next change; that span is expanded to the
-    interval ends it covers and kept where an interval holds orders. Work is
-    proportional to the output (clients times intervals), not quadratic in
-    orders.
-    """
+def _segments(values: DataFrame, every_seconds: int) -> DataFrame:
+    """Each client's running total with the span of interval ends it holds
+    for: from the interval it changed up to the interval before its next
+    change (or the last interval end of the stream)."""
     w = Window.partitionBy("client_id").orderBy("interval_end")
+    # The running sum is exact; it is turned into a double before any
+    # expansion so the wide part of the plan carries and sorts plain doubles.
     running = values.select(
         "client_id", "interval_end",
-        F.sum("value").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+        F.sum("value").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("total"),
         F.lead("interval_end").over(w).alias("next_end"))
-    ends = values.select(F.col("interval_end").alias("snapshot_end")).distinct()
     last_end = values.agg(F.max("interval_end")).scalar()
     step = F.expr(f"INTERVAL {every_seconds} SECONDS")
-    until = F.coalesce(F.col("next_end") - step, last_end)
-    expanded = running.select(
+    return running.select("client_id", "total", F.col("interval_end").alias("seg_start"),
+                          F.coalesce(F.col("next_end") - step, last_end).alias("seg_last"))
+
+
+def client_total_snapshots(values: DataFrame, every_seconds: int = 6) -> DataFrame:
+    """Running totals of every client seen so far, after every interval that
+    holds orders, from per-(interval_end, client) values.
+
+    Each client's running-total span is expanded to the interval ends it
+    covers and kept where an interval holds orders. Work is proportional to
+    the output (clients times intervals), not quadratic in orders.
+    """
+    step = F.expr(f"INTERVAL {every_seconds} SECONDS")
+    segments = _segments(values, every_seconds)
+    ends = values.select(F.col("interval_end").alias("snapshot_end")).distinct()
+    expanded = segments.select(
         "client_id", "total",
-        F.explode(F.sequence(F.col("interval_end"), until, step)).alias("snapshot_end"))
-    kept = expanded.join(ends, "snapshot_end", "left_semi")
-    return kept.select("snapshot_end", "client_id", F.col("total").cast("double").alias("total"))
+        F.explode(F.sequence(F.col("seg_start"), F.col("seg_last"), step)).alias("snapshot_end"))
+    return expanded.join(ends, "snapshot_end", "left_semi").select("snapshot_end", "client_id", "total")
+
+
+def running_top_clients_from_values(values: DataFrame, k: int = 5, every_seconds: int = 6,
+                                    block_intervals: int = 100) -> DataFrame:
+    """The ``k`` largest running totals after every interval holding orders,
+    without listing every client at every interval.
+
+    The timeline is cut into blocks of ``block_intervals`` intervals. In a
+    block, a client's total stays between its smallest and largest value
+    there. The k-th largest smallest value among clients present for the
+    whole block is a floor under the k-th largest total at every interval of
+    the block, so only clients whose largest value reaches that floor can
+    rank; only their spans are expanded. The result is exact.
+    """
+    span = every_seconds * block_intervals
+    step = F.expr(f"INTERVAL {every_seconds} SECONDS")
+    block_of = lambda c: F.floor(F.unix_seconds(c) / span).cast("bigint")
+    segments = _segments(values, every_seconds)
+    by_block = segments.select(
+        "*", F.explode(F.sequence(block_of(F.col("seg_start")), block_of(F.col("seg_last")))).alias("block"))
+    block_start = F.timestamp_seconds(F.col("block") * span)
+    per_client = by_block.groupBy("block", "client_id").agg(
+        F.min("total").alias("low"), F.max("total").alias("high"),
+        F.min("seg_start").alias("first_start"))
+    present = per_client.filter(F.col("first_start") <= block_start)
+    floors = (top_k_per_group(present, ["block"], [F.col("low").desc()], k)
+              .filter(F.col("rank") == k).select("block", F.col("low").alias("floor")))
+    candidates = (per_client.join(floors, "block", "left")
+                  .filter(F.col("floor").isNull() | (F.col("high") >= F.col("floor")))
+                  .select("block", "client_id"))
+    kept = by_block.join(candidates, ["block", "client_id"], "left_semi")
+    first = F.greatest(F.col("seg_start"), block_start)
+    last = F.least(F.col("seg_last"), F.timestamp_seconds((F.col("block") + 1) * span - every_seconds))
+    expanded = kept.select("client_id", "total", F.explode(F.sequence(first, last, step)).alias("snapshot_end"))
+    ends = values.select(F.col("interval_end").alias("snapshot_end")).distinct()
+    snapshots = expanded.join(ends, "snapshot_end", "left_semi")
+    return running_top_clients(snapshots, k)
 
 
 def running_top_clients(snapshots: DataFrame, k: int = 5) -> DataFrame:

@@ -74,7 +74,7 @@ def order_metrics_from(spark: SparkSession, messages: DataFrame, folder: str, k:
                f"{folder}/rejected_checkpoint", rejected, "append")
     sides = side_counts_from(spark, messages, f"{folder}/sides")
     values = interval_values_from(spark, messages, f"{folder}/values")
-    top = ops.running_top_clients(ops.client_total_snapshots(values), k)
+    top = ops.running_top_clients_from_values(values, k)
     return ops.order_metrics(sides, ops.ranked_list(top)).select("window_end", "name", "values", "message")
 
 
@@ -108,7 +108,8 @@ def client_total_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.running_top_clients(client_total_snapshots(spark, data_dir))
+    values = interval_values_from(spark, _feed(spark, data_dir), run_folder(spark, "running_top_clients"))
+    return ops.running_top_clients_from_values(values)
 
 
 def top_clients_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,26 @@ def test_stream_restart_equals_table(spark, tmp_path, sf001):
     stream = stream_parquet(spark, str(live), feed.schema, max_files_per_trigger=1)
     got = streams.client_totals_from(spark, stream, folder)
     assert_same(got, duck(sf001).execute(plans.CLIENT_TOTALS_SQL).fetchall())
+
+
+def test_pruned_top_clients_equal_full_ranking(spark):
+    """Random per-interval values, negative ones included, over small blocks:
+    the pruned ranking equals ranking every client at every interval."""
+    import random
+    from datetime import datetime, timedelta, timezone
+
+    rng = random.Random(7)
+    base = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    rows = []
+    for interval in range(0, 400):
+        for _ in range(rng.randint(0, 4)):
+            rows.append((base + timedelta(seconds=6 * (interval + 1)), rng.randint(1, 30),
+                         rng.randint(-50, 200)))
+    values = spark.createDataFrame(rows, "interval_end timestamp, client_id bigint, value int") \
+        .groupBy("interval_end", "client_id").agg({"value": "sum"}) \
+        .withColumnRenamed("sum(value)", "value").selectExpr(
+            "interval_end", "client_id", "CAST(value AS DECIMAL(38,10)) AS value")
+    full = ops.running_top_clients(ops.client_total_snapshots(values), 5)
+    for block in (1, 3, 50):
+        pruned = ops.running_top_clients_from_values(values, 5, block_intervals=block)
+        assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))
