@@ -130,3 +130,23 @@ def upsert_keyed(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     merged = upsert(current, tagged, keys).checkpoint()
     (merged.repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+
+
+def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Register each DataFrame as a temporary view under its keyword name and
+    run ``sql`` over them; a view may be defined over another view."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def to_console(stream: DataFrame, n: int = 10, checkpoint: str | None = None, output_mode: str = "append",
+               every: str | None = None):
+    """Print the first ``n`` rows of every micro-batch (for inspection)."""
+    writer = (stream.writeStream.format("console").outputMode(output_mode)
+              .option("numRows", n).option("truncate", "false"))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        writer = writer.trigger(processingTime=every)
+    return writer.start()

@@ -118,3 +118,56 @@ def top_clients_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_metrics_from(spark, _feed(spark, data_dir), run_folder(spark, "order_metrics"))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Long-lived order-metrics job: read the order topic, keep side counts
+    and per-interval client values in checkpointed state, report malformed
+    messages, and after every batch publish the metrics of the intervals
+    that batch touched to the output topic."""
+    import argparse
+
+    from kestrel.session import build_session
+    from kestrel.sources.streams import stream_topics
+    from kestrel.streaming.runner import start
+    parser = argparse.ArgumentParser(description="Order metrics from an order topic")
+    parser.add_argument("--brokers", required=True)
+    parser.add_argument("--topics", required=True, help="comma-separated order topics")
+    parser.add_argument("--output-topic", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--every", default="6 seconds")
+    args = parser.parse_args(argv)
+    spark = build_session("order-metrics")
+    raw = stream_topics(spark, args.brokers, args.topics.split(","))
+    messages = raw.select("partition", "offset", "arrived", "value")
+    root = args.checkpoint.rstrip("/")
+    trigger = {"processingTime": args.every}
+    unique = messages.dropDuplicates(ops.MESSAGE_KEYS)
+    sides = (ops.parse_orders(unique).groupBy(F.window("arrived", "6 seconds").alias("w"),
+                                              ops.side_label().alias("name"))
+             .agg(F.count(F.lit(1)).alias("orders")))
+    values = ops.interval_client_values(ops.parse_orders(unique))
+    side_log, value_log = ChangeLog(f"{root}/sides/changes"), ChangeLog(f"{root}/values/changes")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        value_log(batch, batch_id)
+        touched = batch.select(F.col("interval_end").alias("window_end")).distinct()
+        current_sides = side_log.latest(spark, sides.schema, ["w", "name"]).select(
+            F.col("w.end").alias("window_end"), "name", "orders")
+        current_values = value_log.latest(spark, values.schema, ["interval_end", "client_id"])
+        top = ops.ranked_list(ops.running_top_clients_from_values(current_values))
+        metrics = ops.order_metrics(current_sides, top).join(touched, "window_end", "left_semi")
+        publish_metrics(metrics, args.brokers, args.output_topic)
+
+    queries = [
+        start(ops.rejected_orders(unique), f"{root}/rejected/checkpoint",
+              ChangeLog(f"{root}/rejected/changes"), "append", trigger=trigger),
+        start(sides, f"{root}/sides/checkpoint", side_log, "update", trigger=trigger),
+        start(values, f"{root}/values/checkpoint", publish, "update", trigger=trigger),
+    ]
+    for q in queries:
+        q.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
