@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import orders as ops
 from kestrel.session import run_folder
 from kestrel.sources.streams import stream_table
-from kestrel.streaming.runner import ChangeLog, run_to_end
+from kestrel.streaming.runner import ChangeLog, run_aggregate, run_to_end
 
 
 def parsed_orders(messages: DataFrame) -> DataFrame:
@@ -25,14 +25,6 @@ def parsed_orders(messages: DataFrame) -> DataFrame:
     return ops.parse_orders(messages.dropDuplicates(ops.MESSAGE_KEYS))
 
 
-def run_aggregate(spark: SparkSession, aggregate: DataFrame, keys: list[str], folder: str) -> DataFrame:
-    """Run a streaming aggregate in update mode into a change log under
-    ``folder`` (checkpoint beside it) and return its current rows."""
-    log = ChangeLog(f"{folder}/changes")
-    run_to_end(aggregate, f"{folder}/checkpoint", log, "update")
-    return log.latest(spark, aggregate.schema, keys)
-
-
 def _windowed(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *extra)
 

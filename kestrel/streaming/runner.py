@@ -9,6 +9,7 @@ files. For ``update`` output the latest row per key is the current result;
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,3 +80,25 @@ def run_to_end(stream: DataFrame, checkpoint: str, sink=None, output_mode: str =
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_aggregate(spark: SparkSession, aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    """Run a streaming aggregate in update mode into a change log under
+    ``folder`` (checkpoint beside it) and return its current rows."""
+    log = ChangeLog(f"{folder}/changes")
+    run_to_end(aggregate, f"{folder}/checkpoint", log, "update")
+    return log.latest(spark, aggregate.schema, keys)
+
+
+@contextmanager
+def listing_tasks(spark: SparkSession, tasks: int = 64):
+    """Within the block, list many folders with at most ``tasks`` listing
+    tasks (each lists a share of the folders) instead of one task per folder.
+    File listing happens when a reader resolves its paths, so wrap the read."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(tasks))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -21,8 +21,7 @@ from kestrel.operators.ranking import top_k_per_group
 from kestrel.operators.text import pane_start
 from kestrel.session import run_folder
 from kestrel.sources.streams import stream_table
-from kestrel.streaming.orders import run_aggregate
-from kestrel.streaming.runner import ChangeLog, run_to_end, start
+from kestrel.streaming.runner import ChangeLog, run_aggregate, run_to_end, start
 
 LENGTH, SLIDE = 30, 10
 

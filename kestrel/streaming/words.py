@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import text as ops
 from kestrel.session import run_folder
 from kestrel.sources.streams import stream_table
-from kestrel.streaming.orders import run_aggregate
-from kestrel.streaming.runner import ChangeLog, run_to_end
+from kestrel.streaming.runner import ChangeLog, run_aggregate, run_to_end
 
 PANE_SECONDS = 2
 

@@ -29,9 +29,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("kestrel-tests", master="local[8]", shuffle_partitions=8,
-                            conf={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kestrel-tests-"))
+                            conf={"spark.driver.memory": "8g",
+                                  "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="kestrel-warehouse-")})
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-tests-"))
     yield session
 
 
