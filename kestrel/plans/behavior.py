@@ -89,13 +89,16 @@ def run_views_by_county(spark: SparkSession, behavior_table: str, scan_table: st
 
 
 def run_favourite_export(spark: SparkSession, behavior_table: str, subset_table: str,
-                         jdbc_url: str, jdbc_table: str, properties: dict | None = None) -> DataFrame:
+                         jdbc_url: str | None, jdbc_table: str | None,
+                         properties: dict | None = None) -> DataFrame:
     """Store the favourite-saving users' activity as a managed table
-    (replacing it) and append it to a relational table as text and a date."""
+    (replacing it) and append it to a relational table as text and a date
+    (skipped when no connection is given)."""
     activity = ops.activity_of_users_who(spark.table(behavior_table))
     overwrite_table(spark, activity, subset_table)
     rows = export_rows(spark.table(subset_table))
-    export_jdbc(rows, jdbc_url, jdbc_table, properties)
+    if jdbc_url:
+        export_jdbc(rows, jdbc_url, jdbc_table, properties)
     return rows
 
 
