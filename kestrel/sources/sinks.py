@@ -76,12 +76,30 @@ def key_bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
 
 
-def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = 64) -> None:
-    """Write ``df`` as a keyed table at ``path``, replacing what was there.
-    Later rows with an existing key overwrite earlier ones."""
-    deduped = df.dropDuplicates(list(keys))
-    (deduped.withColumn(BUCKET, key_bucket(keys, buckets))
-     .repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+def _file_slot(keys: Sequence[str], files_per_bucket: int):
+    """A second, independent hash of the key that spreads one bucket over
+    ``files_per_bucket`` write tasks and files."""
+    return F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(files_per_bucket))
+
+
+def _bucketed_write(df: DataFrame, path: str, keys: Sequence[str], buckets: int,
+                    files_per_bucket: int, dynamic: bool) -> None:
+    slots = buckets * files_per_bucket
+    spread = df.repartition(slots, BUCKET, _file_slot(keys, files_per_bucket))
+    writer = spread.write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BUCKET).parquet(path)
+
+
+def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = 64,
+                files_per_bucket: int = 1) -> None:
+    """Write ``df`` as a keyed table at ``path``, replacing what was there;
+    one row per key. Choose ``buckets`` so a bucket is a comfortable unit to
+    rewrite, and ``files_per_bucket`` so a bucket's file stays small enough
+    for one task."""
+    deduped = df.dropDuplicates(list(keys)).withColumn(BUCKET, key_bucket(keys, buckets))
+    _bucketed_write(deduped, path, keys, buckets, files_per_bucket, dynamic=False)
 
 
 def read_keyed(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -114,7 +132,7 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def upsert_keyed(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                 buckets: int = 64) -> None:
+                 buckets: int = 64, files_per_bucket: int = 1) -> None:
     """Upsert ``updates`` into the keyed table at ``path`` (see :func:`upsert`).
 
     Only the buckets holding an updated key are read, merged and rewritten.
@@ -128,8 +146,7 @@ def upsert_keyed(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     touched = tagged.select(BUCKET).distinct()
     current = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
     merged = upsert(current, tagged, keys).checkpoint()
-    (merged.repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    _bucketed_write(merged, path, keys, buckets, files_per_bucket, dynamic=True)
 
 
 def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:

@@ -101,6 +101,21 @@ def trending_terms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_report_from(spark, _lines(spark, data_dir), run_folder(spark, "trending_terms_stream"))
 
 
+def run_token_stream(spark: SparkSession, brokers: str, topics: list[str], root: str,
+                     every: str = "2 seconds"):
+    """Long-lived resumable token stream over every partition of the given
+    Kafka topics: it starts from the earliest offsets when ``root`` holds no
+    checkpoint, stores the read positions after each batch, and resumes from
+    them after a stop. Each batch's tokens replace their own folder, so a
+    batch replayed after a crash is written once."""
+    from kestrel.sources.streams import stream_topics
+    from kestrel.streaming.runner import start
+    lines = stream_topics(spark, brokers, topics, starting_offsets="earliest")
+    tokens = ops.line_tokens(unique_lines(lines), keep=("partition", "offset"))
+    return start(tokens, f"{root}/checkpoint", ChangeLog(f"{root}/changes"), "append",
+                 trigger={"processingTime": every})
+
+
 def main(argv: list[str] | None = None) -> None:
     """Long-lived trending-topics job reading Kafka topics."""
     import argparse
