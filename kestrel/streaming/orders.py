@@ -131,10 +131,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("order-metrics")
     raw = stream_topics(spark, args.brokers, args.topics.split(","))
-    messages = raw.select("partition", "offset", "arrived", "value")
+    messages = raw.select("topic", "partition", "offset", "arrived", "value")
     root = args.checkpoint.rstrip("/")
     trigger = {"processingTime": args.every}
-    unique = messages.dropDuplicates(ops.MESSAGE_KEYS)
+    unique = messages.dropDuplicates(["topic"] + ops.MESSAGE_KEYS)
     sides = (ops.parse_orders(unique).groupBy(F.window("arrived", "6 seconds").alias("w"),
                                               ops.side_label().alias("name"))
              .agg(F.count(F.lit(1)).alias("orders")))

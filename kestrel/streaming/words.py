@@ -21,7 +21,10 @@ PANE_SECONDS = 2
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(ops.LINE_KEYS)
+    """One row per message position; with several topics the topic is part
+    of the position."""
+    keys = (["topic"] if "topic" in lines.columns else []) + ops.LINE_KEYS
+    return lines.dropDuplicates(keys)
 
 
 def tokens_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
