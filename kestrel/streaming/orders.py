@@ -2,11 +2,12 @@
 running client totals and the running top clients.
 
 Every query deduplicates messages by ``(partition, offset)`` in the state
-store (a re-delivered copy adds nothing, however late), parses them, and
-keeps aggregates per arrival interval in ``update`` mode without a
-watermark, so every order counts wherever it falls in the stream. Results
-are read back from the change log; running totals and rankings are derived
-from the per-interval state at read time.
+store (a re-delivered copy adds nothing, however late). Each micro-batch is
+parsed once and turned into partial aggregates per arrival interval (counts
+per flag and side, exact traded value per client) plus the rejected
+messages, written per batch and merged when read. No watermark is used, so
+every order counts wherever it falls in the stream; running totals and
+rankings are derived from the per-interval values at read time.
 """
 
 from __future__ import annotations
@@ -17,57 +18,77 @@ from pyspark.sql import functions as F
 from kestrel.operators import orders as ops
 from kestrel.session import run_folder
 from kestrel.sources.streams import stream_table
-from kestrel.streaming.runner import ChangeLog, run_aggregate, run_to_end
+from kestrel.streaming.runner import PartialAggregates, run_partials, start
 
 
-def parsed_orders(messages: DataFrame) -> DataFrame:
-    """Deduplicated, parsed orders of a message stream (or table)."""
-    return ops.parse_orders(messages.dropDuplicates(ops.MESSAGE_KEYS))
+def unique_messages(messages: DataFrame) -> DataFrame:
+    """One row per message position (the topic too, when several feed the stream)."""
+    keys = (["topic"] if "topic" in messages.columns else []) + ops.MESSAGE_KEYS
+    return messages.dropDuplicates(keys)
 
 
-def _windowed(rows: DataFrame, *extra: str) -> DataFrame:
-    return rows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *extra)
+def _window_counts(every: str, key, name: str):
+    """Orders per arrival interval and ``key()`` (a column built when used)."""
+    return lambda batch: (ops.parse_orders(batch).groupBy(F.window("arrived", every).alias("w"), key().alias(name))
+                          .agg(F.count(F.lit(1)).alias("orders")))
 
 
-def buy_flag_counts_from(spark: SparkSession, messages: DataFrame, folder: str,
-                         every: str = "2 seconds") -> DataFrame:
-    orders = parsed_orders(messages)
-    agg = orders.groupBy(F.window("arrived", every).alias("w"), "buy").agg(F.count(F.lit(1)).alias("orders"))
-    return _windowed(run_aggregate(spark, agg, ["w", "buy"], folder), "buy", "orders")
+# Partial aggregates per micro-batch, merged across batches when read.
+PARTS = {
+    "flags": _window_counts("2 seconds", lambda: F.col("buy"), "buy"),
+    "sides": _window_counts("6 seconds", ops.side_label, "name"),
+    "values": lambda batch: ops.interval_client_values(ops.parse_orders(batch)),
+    "rejected": lambda batch: ops.rejected_orders(batch),
+}
 
 
-def side_counts_from(spark: SparkSession, messages: DataFrame, folder: str,
-                     every: str = "6 seconds") -> DataFrame:
-    orders = parsed_orders(messages)
-    agg = (orders.groupBy(F.window("arrived", every).alias("w"), ops.side_label().alias("name"))
-           .agg(F.count(F.lit(1)).alias("orders")))
-    return _windowed(run_aggregate(spark, agg, ["w", "name"], folder), "name", "orders")
+def run_parts(spark: SparkSession, messages: DataFrame, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    """One pass over the deduplicated stream computing the named parts."""
+    return run_partials(spark, unique_messages(messages), folder, {n: PARTS[n] for n in names})
+
+
+def merged_counts(partials: DataFrame, key: str) -> DataFrame:
+    counts = partials.groupBy("w", key).agg(F.sum("orders").cast("bigint").alias("orders"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         key, "orders")
+
+
+def merged_values(partials: DataFrame) -> DataFrame:
+    """Exact traded value per (interval end, client)."""
+    return partials.groupBy("interval_end", "client_id").agg(F.sum("value").alias("value"))
+
+
+def totals_of(values: DataFrame) -> DataFrame:
+    return values.groupBy("client_id").agg(F.sum("value").cast("double").alias("total"))
+
+
+def buy_flag_counts_from(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
+    return merged_counts(run_parts(spark, messages, folder, ["flags"])["flags"], "buy")
+
+
+def side_counts_from(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
+    return merged_counts(run_parts(spark, messages, folder, ["sides"])["sides"], "name")
+
+
+def interval_values_from(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
+    return merged_values(run_parts(spark, messages, folder, ["values"])["values"])
 
 
 def client_totals_from(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
-    values = ops.traded_value(parsed_orders(messages))
-    agg = values.groupBy("client_id").agg(F.sum("value").alias("total"))
-    latest = run_aggregate(spark, agg, ["client_id"], folder)
-    return latest.select("client_id", F.col("total").cast("double").alias("total"))
+    return totals_of(interval_values_from(spark, messages, folder))
 
 
-def interval_values_from(spark: SparkSession, messages: DataFrame, folder: str,
-                         every: str = "6 seconds") -> DataFrame:
-    """Exact value per (interval end, client) kept in streaming state."""
-    agg = ops.interval_client_values(parsed_orders(messages), every)
-    return run_aggregate(spark, agg, ["interval_end", "client_id"], folder)
+def order_metrics(parts: dict[str, DataFrame], k: int = 5) -> DataFrame:
+    sides = merged_counts(parts["sides"], "name")
+    top = ops.running_top_clients_from_values(merged_values(parts["values"]), k)
+    return ops.order_metrics(sides, ops.ranked_list(top)).select("window_end", "name", "values", "message")
 
 
 def order_metrics_from(spark: SparkSession, messages: DataFrame, folder: str, k: int = 5) -> DataFrame:
     """BUY / SELL counts and the running top-k list per 6-second interval,
-    as metric messages. Malformed messages go to ``<folder>/rejected``."""
-    rejected = ChangeLog(f"{folder}/rejected")
-    run_to_end(ops.rejected_orders(messages.dropDuplicates(ops.MESSAGE_KEYS)),
-               f"{folder}/rejected_checkpoint", rejected, "append")
-    sides = side_counts_from(spark, messages, f"{folder}/sides")
-    values = interval_values_from(spark, messages, f"{folder}/values")
-    top = ops.running_top_clients_from_values(values, k)
-    return ops.order_metrics(sides, ops.ranked_list(top)).select("window_end", "name", "values", "message")
+    as metric messages, from one pass over the stream. Malformed messages
+    go to the ``rejected`` part."""
+    return order_metrics(run_parts(spark, messages, folder, ["sides", "values", "rejected"]), k)
 
 
 def publish_metrics(metrics: DataFrame, brokers: str, topic: str) -> None:
@@ -113,15 +134,14 @@ def order_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Long-lived order-metrics job: read the order topic, keep side counts
-    and per-interval client values in checkpointed state, report malformed
-    messages, and after every batch publish the metrics of the intervals
-    that batch touched to the output topic."""
+    """Long-lived order-metrics job: read the order topics as one stream,
+    write each micro-batch's partial side counts, client values and rejected
+    messages, then publish the metrics of the intervals that batch touched
+    to the output topic."""
     import argparse
 
     from kestrel.session import build_session
     from kestrel.sources.streams import stream_topics
-    from kestrel.streaming.runner import start
     parser = argparse.ArgumentParser(description="Order metrics from an order topic")
     parser.add_argument("--brokers", required=True)
     parser.add_argument("--topics", required=True, help="comma-separated order topics")
@@ -131,34 +151,20 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("order-metrics")
     raw = stream_topics(spark, args.brokers, args.topics.split(","))
-    messages = raw.select("topic", "partition", "offset", "arrived", "value")
+    messages = unique_messages(raw.select("topic", "partition", "offset", "arrived", "value"))
     root = args.checkpoint.rstrip("/")
-    trigger = {"processingTime": args.every}
-    unique = messages.dropDuplicates(["topic"] + ops.MESSAGE_KEYS)
-    sides = (ops.parse_orders(unique).groupBy(F.window("arrived", "6 seconds").alias("w"),
-                                              ops.side_label().alias("name"))
-             .agg(F.count(F.lit(1)).alias("orders")))
-    values = ops.interval_client_values(ops.parse_orders(unique))
-    side_log, value_log = ChangeLog(f"{root}/sides/changes"), ChangeLog(f"{root}/values/changes")
+    names = ["sides", "values", "rejected"]
+    sink = PartialAggregates(f"{root}/parts", {n: PARTS[n] for n in names})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        value_log(batch, batch_id)
-        touched = batch.select(F.col("interval_end").alias("window_end")).distinct()
-        current_sides = side_log.latest(spark, sides.schema, ["w", "name"]).select(
-            F.col("w.end").alias("window_end"), "name", "orders")
-        current_values = value_log.latest(spark, values.schema, ["interval_end", "client_id"])
-        top = ops.ranked_list(ops.running_top_clients_from_values(current_values))
-        metrics = ops.order_metrics(current_sides, top).join(touched, "window_end", "left_semi")
+        sink(batch, batch_id)
+        touched = batch.select(F.window("arrived", "6 seconds").end.alias("window_end")).distinct()
+        parts = {n: sink.read(spark, n, PARTS[n](messages)) for n in names}
+        metrics = order_metrics(parts).join(touched, "window_end", "left_semi")
         publish_metrics(metrics, args.brokers, args.output_topic)
 
-    queries = [
-        start(ops.rejected_orders(unique), f"{root}/rejected/checkpoint",
-              ChangeLog(f"{root}/rejected/changes"), "append", trigger=trigger),
-        start(sides, f"{root}/sides/checkpoint", side_log, "update", trigger=trigger),
-        start(values, f"{root}/values/checkpoint", publish, "update", trigger=trigger),
-    ]
-    for q in queries:
-        q.awaitTermination()
+    start(messages, f"{root}/checkpoint", publish, "append",
+          trigger={"processingTime": args.every}).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -102,3 +102,43 @@ def listing_tasks(spark: SparkSession, tasks: int = 64):
         yield
     finally:
         spark.conf.set(key, before)
+
+
+class PartialAggregates:
+    """``foreachBatch`` sink computing several results from one micro-batch.
+
+    The stream deduplicates its input upstream; each micro-batch is read
+    once (persisted while in use) and every named function turns it into
+    partial aggregates written to ``<root>/<name>/batch_id=<n>``. A replayed
+    batch replaces its own folders, so nothing is counted twice. Readers
+    merge the partials of all batches (sums add, minima and maxima combine),
+    so no aggregation state is kept in the stream and one pass over the
+    source serves every result.
+    """
+
+    def __init__(self, root: str, parts: dict[str, Callable[[DataFrame], DataFrame]]):
+        self.root = root.rstrip("/")
+        self.parts = parts
+        self.schemas: dict[str, StructType] = {}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, fn in self.parts.items():
+                fn(batch).write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    def read(self, spark: SparkSession, name: str, example: DataFrame) -> DataFrame:
+        """All partial rows of ``name``; ``example`` is any DataFrame with the
+        schema the part produces (the part applied to the stream itself)."""
+        return ChangeLog(f"{self.root}/{name}").read(spark, example.schema).drop("batch_id")
+
+
+def run_partials(spark: SparkSession, stream: DataFrame, folder: str,
+                 parts: dict[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame]:
+    """Run ``stream`` to the end into a :class:`PartialAggregates` sink under
+    ``folder`` and return every part's partial rows by name."""
+    sink = PartialAggregates(f"{folder}/parts", parts)
+    run_to_end(stream, f"{folder}/checkpoint", sink, "append")
+    return {name: sink.read(spark, name, fn(stream)) for name, fn in parts.items()}

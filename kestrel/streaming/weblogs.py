@@ -1,12 +1,13 @@
 """Access-log streams: sliding-window size statistics, code counts, busy
 addresses and top endpoints, and continuous landing of raw lines.
 
-Lines are deduplicated by ``(source_file, line_no)`` in the state store and
-parsed; malformed lines go to a quarantine change log. Aggregates are kept
-per 10-second pane of ``received_at`` in ``update`` mode without a
-watermark, so every line counts wherever it falls in the stream; each
-30-second window (sliding by 10 seconds) is the sum of its three panes,
-formed when the result is read.
+Lines are deduplicated by ``(source_file, line_no)`` in the state store.
+Each micro-batch is parsed once and turned into partial aggregates per
+10-second pane of ``received_at`` (line counts, size sums and extremes, and
+counts per code, address and endpoint), plus the malformed lines; all are
+written per batch and merged when read. No watermark is used, so every line
+counts wherever it falls in the stream; each 30-second window (sliding by 10
+seconds) is the sum of its three panes.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from kestrel.operators.ranking import top_k_per_group
 from kestrel.operators.text import pane_start
 from kestrel.session import run_folder
 from kestrel.sources.streams import stream_table
-from kestrel.streaming.runner import ChangeLog, run_aggregate, run_to_end, start
+from kestrel.streaming.runner import PartialAggregates, run_partials, run_to_end, start
 
 LENGTH, SLIDE = 30, 10
 
@@ -30,11 +31,29 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(ops.LINE_KEYS)
 
 
-def parsed_stream(lines: DataFrame) -> DataFrame:
-    parsed = ops.parse_access_logs(unique_lines(lines), keep=("source_file", "line_no", "received_at"))
+def parsed_panes(lines: DataFrame) -> DataFrame:
+    """Well-formed lines with the 10-second pane of their arrival."""
+    parsed = ops.parse_access_logs(lines, keep=("source_file", "line_no", "received_at"))
     return parsed.withColumn("pane", pane_start("received_at", SLIDE))
 
 
+def _count_by(key: str):
+    return lambda batch: (parsed_panes(batch).groupBy("pane", key)
+                          .agg(F.count(F.lit(1)).alias("requests")))
+
+
+# Partial aggregates per micro-batch, merged across batches when read.
+PARTS = {
+    "sizes": lambda batch: parsed_panes(batch).groupBy("pane").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("content_size").alias("total"),
+        F.min("content_size").alias("min_size"), F.max("content_size").alias("max_size")),
+    "codes": _count_by("response_code"),
+    "ips": _count_by("ip_address"),
+    "endpoints": _count_by("endpoint"),
+    "quarantine": lambda batch: ops.quarantine_access_logs(batch),
+}
+
+
 def windows_of(panes: DataFrame, length: int = LENGTH, slide: int = SLIDE) -> DataFrame:
     """Each pane row repeated for every window ``[start, start + length)``
     holding it, as ``window_start`` / ``window_end``."""
@@ -45,11 +64,15 @@ def windows_of(panes: DataFrame, length: int = LENGTH, slide: int = SLIDE) -> Da
             .drop("_start", "pane"))
 
 
-def size_stats_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    agg = parsed_stream(lines).groupBy("pane").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("content_size").alias("total"),
-        F.min("content_size").alias("min_size"), F.max("content_size").alias("max_size"))
-    panes = run_aggregate(spark, agg, ["pane"], folder)
+def run_parts(spark: SparkSession, lines: DataFrame, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    """One pass over the deduplicated stream computing the named parts."""
+    return run_partials(spark, unique_lines(lines), folder, {n: PARTS[n] for n in names})
+
+
+def size_stats(partials: DataFrame) -> DataFrame:
+    panes = partials.groupBy("pane").agg(
+        F.sum("lines").alias("lines"), F.sum("total").alias("total"),
+        F.min("min_size").alias("min_size"), F.max("max_size").alias("max_size"))
     w = windows_of(panes).groupBy("window_start", "window_end").agg(
         F.sum("lines").alias("lines"), F.sum("total").alias("total"),
         F.min("min_size").alias("min_size"), F.max("max_size").alias("max_size"))
@@ -58,57 +81,64 @@ def size_stats_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataF
                     F.col("lines").cast("bigint").alias("lines"))
 
 
-def _keyed_counts_from(spark: SparkSession, lines: DataFrame, folder: str, key: str, out: str) -> DataFrame:
-    agg = parsed_stream(lines).groupBy("pane", key).agg(F.count(F.lit(1)).alias(out))
-    panes = run_aggregate(spark, agg, ["pane", key], folder)
+def keyed_counts(partials: DataFrame, key: str) -> DataFrame:
+    panes = partials.groupBy("pane", key).agg(F.sum("requests").alias("requests"))
     return (windows_of(panes).groupBy("window_start", "window_end", key)
-            .agg(F.sum(out).cast("bigint").alias(out)))
+            .agg(F.sum("requests").cast("bigint").alias("requests")))
+
+
+def frequent_ips(partials: DataFrame, more_than: int = 10) -> DataFrame:
+    return keyed_counts(partials, "ip_address").filter(F.col("requests") > more_than)
+
+
+def top_endpoints(partials: DataFrame, k: int = 10) -> DataFrame:
+    counts = keyed_counts(partials, "endpoint")
+    top = top_k_per_group(counts, ["window_start"], [F.col("requests").desc(), F.col("endpoint").asc()], k)
+    return top.select("window_start", "window_end", F.col("rank").cast("int"), "endpoint", "requests")
+
+
+def size_stats_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    return size_stats(run_parts(spark, lines, folder, ["sizes"])["sizes"])
 
 
 def code_counts_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    return _keyed_counts_from(spark, lines, folder, "response_code", "requests")
+    return keyed_counts(run_parts(spark, lines, folder, ["codes"])["codes"], "response_code")
 
 
 def frequent_ips_from(spark: SparkSession, lines: DataFrame, folder: str, more_than: int = 10) -> DataFrame:
-    counts = _keyed_counts_from(spark, lines, folder, "ip_address", "requests")
-    return counts.filter(F.col("requests") > more_than)
+    return frequent_ips(run_parts(spark, lines, folder, ["ips"])["ips"], more_than)
 
 
 def top_endpoints_from(spark: SparkSession, lines: DataFrame, folder: str, k: int = 10) -> DataFrame:
-    counts = _keyed_counts_from(spark, lines, folder, "endpoint", "requests")
-    top = top_k_per_group(counts, ["window_start"], [F.col("requests").desc(), F.col("endpoint").asc()], k)
-    return top.select("window_start", "window_end", F.col("rank").cast("int"), "endpoint", "requests")
-
+    return top_endpoints(run_parts(spark, lines, folder, ["endpoints"])["endpoints"], k)
 
-def quarantine_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    """Malformed lines of the stream, kept with their position."""
-    bad = ops.quarantine_access_logs(unique_lines(lines))
-    log = ChangeLog(f"{folder}/changes")
-    run_to_end(bad, f"{folder}/checkpoint", log, "append")
-    return log.read(spark, bad.schema).drop("batch_id")
 
-
-def window_report_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+def window_report(parts: dict[str, DataFrame]) -> DataFrame:
     """All four windowed reports as ``(window_start, window_end, report, item, value)``."""
-    quarantine_from(spark, lines, f"{folder}/quarantine")
-    stats = size_stats_from(spark, lines, f"{folder}/sizes")
+    stats = size_stats(parts["sizes"])
     sizes = stats.select("window_start", "window_end", F.explode(F.array(
         F.struct(F.lit("avg").alias("item"), F.col("avg_size").alias("value")),
         F.struct(F.lit("min").alias("item"), F.col("min_size").alias("value")),
         F.struct(F.lit("max").alias("item"), F.col("max_size").alias("value")))).alias("r")
     ).select("window_start", "window_end", F.lit("content_size").alias("report"), "r.item", "r.value")
-    codes = code_counts_from(spark, lines, f"{folder}/codes").select(
+    codes = keyed_counts(parts["codes"], "response_code").select(
         "window_start", "window_end", F.lit("response_code").alias("report"),
         F.col("response_code").cast("string").alias("item"), F.col("requests").alias("value"))
-    ips = frequent_ips_from(spark, lines, f"{folder}/ips").select(
+    ips = frequent_ips(parts["ips"]).select(
         "window_start", "window_end", F.lit("frequent_ip").alias("report"),
         F.col("ip_address").alias("item"), F.col("requests").alias("value"))
-    top = top_endpoints_from(spark, lines, f"{folder}/endpoints").select(
+    top = top_endpoints(parts["endpoints"]).select(
         "window_start", "window_end", F.lit("top_endpoint").alias("report"),
         F.col("endpoint").alias("item"), F.col("requests").alias("value"))
     return sizes.unionByName(codes).unionByName(ips).unionByName(top)
 
 
+def window_report_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """The whole windowed report from one pass over the stream; malformed
+    lines go to the ``quarantine`` part."""
+    return window_report(run_parts(spark, lines, folder, list(PARTS)))
+
+
 def land_lines_from(spark: SparkSession, lines: DataFrame, dest: str, checkpoint: str) -> DataFrame:
     """Copy raw lines, unchanged and each position once, as text files into
     ``dest``. The file sink commits each batch in its log, so a restart from
@@ -150,12 +180,13 @@ def land_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Long-lived windowed log report over log files landing in a folder."""
+    """Long-lived windowed log report over log files landing in a folder:
+    one stream, every report part written per micro-batch."""
     from kestrel.session import build_session
     from kestrel.sources.streams import stream_files
     parser = argparse.ArgumentParser(description="Windowed access-log report")
     parser.add_argument("--source", required=True, help="folder where log files land")
-    parser.add_argument("--checkpoint", required=True, help="checkpoint and state folder")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint and output folder")
     parser.add_argument("--every", default="10 seconds")
     args = parser.parse_args(argv)
     spark = build_session("access-log-window-report")
@@ -163,24 +194,9 @@ def main(argv: list[str] | None = None) -> None:
     lines = raw.select(F.col("_metadata.file_path").alias("source_file"),
                        F.monotonically_increasing_id().alias("line_no"),
                        F.current_timestamp().alias("received_at"), "value")
-    trigger = {"processingTime": args.every}
-    queries = []
-    parsed = parsed_stream(lines)
-    for name, agg in {
-        "sizes": parsed.groupBy("pane").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("content_size").alias("total"),
-            F.min("content_size").alias("min_size"), F.max("content_size").alias("max_size")),
-        "codes": parsed.groupBy("pane", "response_code").agg(F.count(F.lit(1)).alias("requests")),
-        "ips": parsed.groupBy("pane", "ip_address").agg(F.count(F.lit(1)).alias("requests")),
-        "endpoints": parsed.groupBy("pane", "endpoint").agg(F.count(F.lit(1)).alias("requests")),
-    }.items():
-        queries.append(start(agg, f"{args.checkpoint}/{name}/checkpoint",
-                             ChangeLog(f"{args.checkpoint}/{name}/changes"), "update", trigger=trigger))
-    bad = ops.quarantine_access_logs(lines)
-    queries.append(start(bad, f"{args.checkpoint}/quarantine/checkpoint",
-                         ChangeLog(f"{args.checkpoint}/quarantine/changes"), "append", trigger=trigger))
-    for q in queries:
-        q.awaitTermination()
+    sink = PartialAggregates(f"{args.checkpoint}/parts", PARTS)
+    start(lines, f"{args.checkpoint}/checkpoint", sink, "append",
+          trigger={"processingTime": args.every}).awaitTermination()
 
 
 if __name__ == "__main__":

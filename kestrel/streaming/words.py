@@ -1,10 +1,11 @@
 """Word-feed streams: tokens, message counts, and top terms per interval
 and per sliding window.
 
-Lines are deduplicated by ``(partition, offset)`` in the state store. Token
-counts are kept per 2-second pane in ``update`` mode without a watermark,
-so every line counts wherever it falls in the stream; sliding windows and
-rankings are derived from the panes when the result is read.
+Lines are deduplicated by ``(partition, offset)`` in the state store. Each
+micro-batch is turned into partial token and line counts per 2-second pane,
+written per batch and merged when read. No watermark is used, so every line
+counts wherever it falls in the stream; sliding windows and rankings are
+derived from the panes when the result is read.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import text as ops
 from kestrel.session import run_folder
 from kestrel.sources.streams import stream_table
-from kestrel.streaming.runner import ChangeLog, run_aggregate, run_to_end
+from kestrel.streaming.runner import ChangeLog, PartialAggregates, run_partials, run_to_end, start
 
 PANE_SECONDS = 2
 
@@ -36,15 +37,33 @@ def tokens_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame
     return log.read(spark, tokens.schema).drop("batch_id")
 
 
+# Partial aggregates per micro-batch, merged across batches when read.
+PARTS = {
+    "tokens": lambda batch: ops.pane_token_counts(batch, PANE_SECONDS),
+    "messages": lambda batch: ops.pane_line_counts(batch, PANE_SECONDS),
+}
+
+
+def run_parts(spark: SparkSession, lines: DataFrame, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    """One pass over the deduplicated stream computing the named parts."""
+    return run_partials(spark, unique_lines(lines), folder, {n: PARTS[n] for n in names})
+
+
+def merged_tokens(partials: DataFrame) -> DataFrame:
+    """Current ``(pane, token, occurrences)`` from per-batch partial counts."""
+    return partials.groupBy("pane", "token").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def merged_lines(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("pane").agg(F.sum("messages").alias("messages"))
+
+
 def pane_tokens_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    """Current ``(pane, token, occurrences)`` state of the stream."""
-    agg = ops.pane_token_counts(unique_lines(lines), PANE_SECONDS)
-    return run_aggregate(spark, agg, ["pane", "token"], folder)
+    return merged_tokens(run_parts(spark, lines, folder, ["tokens"])["tokens"])
 
 
 def pane_lines_from(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    agg = ops.pane_line_counts(unique_lines(lines), PANE_SECONDS)
-    return run_aggregate(spark, agg, ["pane"], folder)
+    return merged_lines(run_parts(spark, lines, folder, ["messages"])["messages"])
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +114,9 @@ def trending_report_from(spark: SparkSession, lines: DataFrame, folder: str,
                          length: int = 60, slide: int = 2, k: int = 10) -> DataFrame:
     """The whole trending-topics job over one stream of lines (several
     topics may feed it); restarting from ``folder`` keeps the window state."""
-    panes = pane_tokens_from(spark, lines, f"{folder}/tokens")
-    pane_lines = pane_lines_from(spark, lines, f"{folder}/messages")
-    return ops.trending_report(panes, pane_lines, length, slide, k)
+    parts = run_parts(spark, lines, folder, ["tokens", "messages"])
+    return ops.trending_report(merged_tokens(parts["tokens"]), merged_lines(parts["messages"]),
+                               length, slide, k)
 
 
 def trending_terms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +131,6 @@ def run_token_stream(spark: SparkSession, brokers: str, topics: list[str], root:
     them after a stop. Each batch's tokens replace their own folder, so a
     batch replayed after a crash is written once."""
     from kestrel.sources.streams import stream_topics
-    from kestrel.streaming.runner import start
     lines = stream_topics(spark, brokers, topics, starting_offsets="earliest")
     tokens = ops.line_tokens(unique_lines(lines), keep=("partition", "offset"))
     return start(tokens, f"{root}/checkpoint", ChangeLog(f"{root}/changes"), "append",
@@ -133,17 +151,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("trending-terms")
     lines = stream_topics(spark, args.brokers, args.topics.split(","))
-    lines = unique_lines(lines)
-    tokens = ops.pane_token_counts(lines, PANE_SECONDS)
-    messages = ops.pane_line_counts(lines, PANE_SECONDS)
-    from kestrel.streaming.runner import start
-    q1 = start(tokens, f"{args.checkpoint}/tokens/checkpoint", ChangeLog(f"{args.checkpoint}/tokens/changes"),
-               "update", trigger={"processingTime": args.every})
-    q2 = start(messages, f"{args.checkpoint}/messages/checkpoint",
-               ChangeLog(f"{args.checkpoint}/messages/changes"), "update",
-               trigger={"processingTime": args.every})
-    q1.awaitTermination()
-    q2.awaitTermination()
+    sink = PartialAggregates(f"{args.checkpoint}/parts", PARTS)
+    start(unique_lines(lines), f"{args.checkpoint}/checkpoint", sink, "append",
+          trigger={"processingTime": args.every}).awaitTermination()
 
 
 if __name__ == "__main__":
