@@ -6,7 +6,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.operators import weblogs as ops
 from kestrel.sources.tables import read_lines, read_table

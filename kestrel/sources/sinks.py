@@ -102,12 +102,27 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = 64
     _bucketed_write(deduped, path, keys, buckets, files_per_bucket, dynamic=False)
 
 
-def read_keyed(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan a keyed table, whole or by a column list."""
-    df = spark.read.parquet(path).drop(BUCKET)
+def read_keyed(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
+               fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Scan a keyed table, whole or by a column list. With another ``fmt``
+    (a key-value store connector, say) ``path`` is passed as the load path
+    and ``options`` name the keyspace and table; the column list and any
+    filter on the key reach the source."""
+    if fmt == "parquet":
+        df = spark.read.options(**(options or {})).parquet(path).drop(BUCKET)
+    else:
+        reader = spark.read.format(fmt).options(**(options or {}))
+        df = reader.load(path) if path else reader.load()
     return df.select(*columns) if columns else df
 
 
+def append_to_store(df: DataFrame, fmt: str, options: dict) -> None:
+    """Append to a keyed store whose writes replace rows with the same
+    primary key (such as a wide-column store), which makes the append an
+    upsert. Requires that store's connector."""
+    df.write.format(fmt).options(**options).mode("append").save()
+
+
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge ``updates`` into ``target`` by ``keys``.
 

@@ -2,17 +2,16 @@
 
 :class:`ChangeLog` is a ``foreachBatch`` sink that writes each micro-batch to
 ``<root>/batch_id=<n>`` with overwrite, so a replayed batch replaces its own
-files. For ``update`` output the latest row per key is the current result;
-:meth:`ChangeLog.latest` picks it with one partial-aggregated ``max_by``.
+files. :class:`PartialAggregates` writes several partial aggregates of each
+micro-batch the same way; readers merge them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -22,7 +21,6 @@ class ChangeLog:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.schema: StructType | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
@@ -34,13 +32,6 @@ class ChangeLog:
             return spark.createDataFrame([], full)
         return spark.read.schema(full).parquet(self.root)
 
-    def latest(self, spark: SparkSession, schema: StructType, keys: Sequence[str]) -> DataFrame:
-        """The last written row of every key (``update`` output mode)."""
-        rows = self.read(spark, schema)
-        values = [c for c in schema.fieldNames() if c not in keys]
-        last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_last"))
-        return last.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -82,14 +73,6 @@ def run_to_end(stream: DataFrame, checkpoint: str, sink=None, output_mode: str =
         raise query.exception()
 
 
-def run_aggregate(spark: SparkSession, aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Run a streaming aggregate in update mode into a change log under
-    ``folder`` (checkpoint beside it) and return its current rows."""
-    log = ChangeLog(f"{folder}/changes")
-    run_to_end(aggregate, f"{folder}/checkpoint", log, "update")
-    return log.latest(spark, aggregate.schema, keys)
-
-
 @contextmanager
 def listing_tasks(spark: SparkSession, tasks: int = 64):
     """Within the block, list many folders with at most ``tasks`` listing

@@ -1,7 +1,6 @@
 """Access-log parsing and reports against reference SQL and hand-made lines."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from kestrel.operators import weblogs as ops
 from kestrel.plans import weblogs as plans
