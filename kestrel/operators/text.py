@@ -11,7 +11,7 @@ per pane and token instead of one per window and token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import space_tokens
@@ -70,16 +70,41 @@ def coarser_panes(counts: DataFrame, seconds: int) -> DataFrame:
             .agg(F.sum("occurrences").alias("occurrences")))
 
 
-def windows_from_panes(counts: DataFrame, length: int, slide: int) -> DataFrame:
+def windows_from_panes(counts: DataFrame, length: int, slide: int, bucket: int = 86400) -> DataFrame:
     """Token counts per sliding window ``[start, start + length)``, windows
     starting at multiples of ``slide``, from pane counts whose pane size is
-    ``slide``. Each pane adds to the ``length / slide`` windows holding it."""
-    starts = F.sequence(F.col("pane") - (length - slide), F.col("pane"), F.lit(slide).cast("bigint"))
-    expanded = counts.select(F.explode(starts).alias("start"), "token", "occurrences")
-    summed = expanded.groupBy("start", "token").agg(F.sum("occurrences").alias("occurrences"))
-    return summed.select(F.timestamp_seconds("start").alias("window_start"),
-                         F.timestamp_seconds(F.col("start") + length).alias("window_end"),
-                         "token", F.col("occurrences").cast("bigint").alias("occurrences"))
+    ``slide``; a pane counts in the ``length / slide`` windows holding it.
+
+    Each pane becomes two change points on the axis of window starts: its
+    count enters at the first window holding it and leaves after the last.
+    A running sum over the sorted points of a token gives the count of every
+    window start up to the next point, so each (window, token) row is
+    produced once, without summing expanded rows. Points are grouped by
+    token and by ``bucket`` (a span of window starts, a multiple of
+    ``slide``): a pane near a bucket edge is given to both buckets whose
+    windows reach it, so every bucket is computed on its own and a frequent
+    token is split by time.
+    """
+    first = F.col("pane") - (length - slide)
+    copies = F.sequence(F.floor(first / bucket).cast("bigint"), F.floor(F.col("pane") / bucket).cast("bigint"))
+    placed = counts.select("token", "pane", "occurrences", F.explode(copies).alias("_bucket"))
+    enter = F.greatest(first, F.col("_bucket") * bucket)
+    leave = F.least(F.col("pane"), (F.col("_bucket") + 1) * bucket - slide) + slide
+    points = placed.select("token", "_bucket", F.explode(F.array(
+        F.struct(enter.alias("at"), F.col("occurrences").alias("change")),
+        F.struct(leave.alias("at"), (-F.col("occurrences")).alias("change")))).alias("p")
+    ).groupBy("token", "_bucket", "p.at").agg(F.sum("p.change").alias("change"))
+    w = Window.partitionBy("token", "_bucket").orderBy("at")
+    runs = points.select(
+        "token", "at",
+        F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("occurrences"),
+        F.lead("at").over(w).alias("next_at"))
+    live = runs.filter(F.col("occurrences") > 0)
+    starts = F.sequence(F.col("at"), F.col("next_at") - slide, F.lit(slide).cast("bigint"))
+    rows = live.select("token", "occurrences", F.explode(starts).alias("start"))
+    return rows.select(F.timestamp_seconds("start").alias("window_start"),
+                       F.timestamp_seconds(F.col("start") + length).alias("window_end"),
+                       "token", F.col("occurrences").cast("bigint").alias("occurrences"))
 
 
 def windowed_top_terms(window_counts: DataFrame, k: int = 10) -> DataFrame:

@@ -75,3 +75,24 @@ def test_trending_restart_keeps_window_state(spark, tmp_path, sf001):
                 os.link(src / part / name, live / f"{part}-{name}")
         got = streams.trending_report_from(spark, stream_parquet(spark, str(live), feed.schema), folder)
     assert_same(got, duck(sf001).execute(plans.TRENDING_TERMS_STREAM_SQL).fetchall())
+
+
+def test_windows_from_panes_across_bucket_edges(spark):
+    """Change-point windows equal brute-force window sums, also when the
+    buckets are small enough that many windows cross their edges."""
+    import random
+
+    rng = random.Random(3)
+    rows = [(rng.choice("abc"), 2 * rng.randint(0, 200), rng.randint(1, 5)) for _ in range(300)]
+    counts = spark.createDataFrame(rows, "token string, pane bigint, occurrences bigint") \
+        .groupBy("pane", "token").agg({"occurrences": "sum"}).withColumnRenamed("sum(occurrences)", "occurrences")
+    merged = {(t, p): c for p, t, c in counts.select("pane", "token", "occurrences").collect()}
+    length, slide = 20, 2
+    want = {}
+    for (t, p), c in merged.items():
+        for s in range(p - (length - slide), p + 1, slide):
+            want[(t, s)] = want.get((t, s), 0) + c
+    for bucket in (4, 10, 86400):
+        got = {(r.token, int(r.window_start.timestamp())): r.occurrences
+               for r in ops.windows_from_panes(counts, length, slide, bucket).collect()}
+        assert got == want
