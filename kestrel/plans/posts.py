@@ -75,8 +75,13 @@ def embedded_post_features(spark: SparkSession, data_dir: str, dim: int = DIM) -
 
 
 def fitted_hashed_model(spark: SparkSession, data_dir: str, k: int = K, dim: int = DIM):
-    features = hashed_post_features(spark, data_dir, dim).cache()
-    return clustering.fit_kmeans(features, k, SEED), features
+    """K-means fitted on the hashed features, and those features (uncached:
+    the cached training copy is released once the fit is done)."""
+    features = hashed_post_features(spark, data_dir, dim)
+    train = clustering.training_set(features)
+    model = clustering.fit_kmeans(train, k, SEED)
+    train.unpersist()
+    return model, features
 
 
 def fit_post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +118,7 @@ def cluster_for_language(spark: SparkSession, data_dir: str, lang: str = "ja") -
 
 
 def search_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.search_clusterings(spark, tokenize_posts(spark, data_dir).cache())
+    return clustering.search_clusterings(spark, tokenize_posts(spark, data_dir))
 
 
 def train_model(spark: SparkSession, all_posts: DataFrame, model_path: str,
@@ -121,8 +126,7 @@ def train_model(spark: SparkSession, all_posts: DataFrame, model_path: str,
     """Search the grid, refit the cheapest setting as one pipeline (features
     and k-means together) and save it at ``model_path``. Returns the grid
     with the chosen row marked."""
-    tokens = ops.tokenize(all_posts).cache()
-    grid = clustering.search_clusterings(spark, tokens, ks, dims).cache()
+    grid = clustering.search_clusterings(spark, ops.tokenize(all_posts), ks, dims).cache()
     best = grid.orderBy(F.col("cost").asc(), F.col("k").asc(), F.col("dim").asc()).first()
     model = clustering.fit_pipeline(all_posts, best.kind, best.dim, best.k)
     clustering.save_model(model, model_path)
