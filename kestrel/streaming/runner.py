@@ -105,10 +105,13 @@ class PartialAggregates:
         self.schemas: dict[str, StructType] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # At most one file per core for each part of a batch.
+        width = batch.sparkSession.sparkContext.defaultParallelism
         batch.persist()
         try:
             for name, fn in self.parts.items():
-                fn(batch).write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+                (fn(batch).coalesce(width).write.mode("overwrite")
+                 .parquet(f"{self.root}/{name}/batch_id={batch_id}"))
         finally:
             batch.unpersist()
 

@@ -31,7 +31,11 @@ def test_sizes_and_costs_match_centres(spark, fitted):
         assert r.size == int((nearest == c).sum())
         assert r.cost == pytest.approx(d[nearest == c, c].sum(), rel=1e-6)
     total = clustering.clustering_cost(spark, model, features).first()
-    assert total.cost == pytest.approx(model.summary.trainingCost, rel=1e-6)
+    nearest_cost = d[np.arange(len(vecs)), nearest].sum()
+    assert total.cost == pytest.approx(nearest_cost, rel=1e-6)
+    # The fit records its cost before the last centre update; that update
+    # can only lower the cost.
+    assert total.cost <= model.summary.trainingCost * (1 + 1e-9)
     assert (total.k, total.dim, total.posts) == (20, 128, len(vecs))
 
 
