@@ -93,6 +93,17 @@ def purchase_rate_by_gender(log: DataFrame) -> DataFrame:
     return rows.withColumn("rate", F.try_divide(F.col("buyers").cast("double"), F.col("users")))
 
 
+def purchase_rate_by(log: DataFrame, segment: str = "age_range") -> DataFrame:
+    """Purchase rate per value of ``segment`` (null is a segment too): users
+    are the distinct users with rows in the segment, buyers those with a
+    purchase row there. Two shuffles, each combined map side first."""
+    per_user = (log.filter(F.col("user_id").isNotNull()).groupBy(segment, "user_id")
+                .agg(F.max(F.col("action") == PURCHASE).alias("bought")))
+    rates = per_user.groupBy(segment).agg(_count_true("bought").alias("buyers"),
+                                          F.count(F.lit(1)).alias("users"))
+    return rates.withColumn("rate", F.try_divide(F.col("buyers").cast("double"), F.col("users")))
+
+
 def loyal_customers(log: DataFrame, more_than: int = 2) -> DataFrame:
     """Users with more than ``more_than`` purchase rows."""
     return (log.filter(F.col("action") == PURCHASE).groupBy("user_id")

@@ -42,6 +42,11 @@ def purchase_rate_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.purchase_rate_by_gender(user_log(spark, data_dir))
 
 
+def purchase_rate_by_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rate of each age range of the action log."""
+    return ops.purchase_rate_by(read_table(spark, data_dir, "user_log", ["user_id", "action", "age_range"]))
+
+
 def sampled_purchase_rate_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = ops.sample_bucket(user_log(spark, data_dir), 50, 0, 42, ops.LOG_COLUMNS)
     return ops.purchase_rate_by_gender(sample)
@@ -162,6 +167,13 @@ PURCHASE_RATE_BY_GENDER_SQL = _RATE_BY_GENDER.replace("{src}", "user_log")
 
 SAMPLED_PURCHASE_RATE_BY_GENDER_SQL = _RATE_BY_GENDER.replace("{src}", f"({SAMPLED_USER_LOG_SQL})")
 
+PURCHASE_RATE_BY_AGE_RANGE_SQL = """
+SELECT age_range, buyers, users, CASE WHEN users > 0 THEN buyers / users END AS rate FROM (
+  SELECT age_range, count(DISTINCT CASE WHEN action = 2 THEN user_id END) AS buyers,
+         count(DISTINCT user_id) AS users
+  FROM user_log GROUP BY age_range)
+"""
+
 LOYAL_CUSTOMERS_SQL = """
 SELECT user_id, count(*) AS purchases FROM user_log WHERE action = 2 GROUP BY user_id HAVING count(*) > 2
 """

@@ -14,6 +14,7 @@ CASES = [
     (plans.purchase_rate, plans.PURCHASE_RATE_SQL),
     (plans.purchase_rate_by_gender, plans.PURCHASE_RATE_BY_GENDER_SQL),
     (plans.sampled_purchase_rate_by_gender, plans.SAMPLED_PURCHASE_RATE_BY_GENDER_SQL),
+    (plans.purchase_rate_by_age_range, plans.PURCHASE_RATE_BY_AGE_RANGE_SQL),
     (plans.loyal_customers, plans.LOYAL_CUSTOMERS_SQL),
     (plans.brand_loyal_customers, plans.BRAND_LOYAL_CUSTOMERS_SQL),
     (plans.loyal_customer_log, plans.LOYAL_CUSTOMER_LOG_SQL),
