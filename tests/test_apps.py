@@ -77,3 +77,26 @@ def test_order_parser_matches_python(spark, values):
             assert i in rejected and i not in got, v
         else:
             assert got[i] == want and i not in rejected, v
+
+
+def test_command_line_applications(spark, tmp_path, sf0001):
+    """The batch applications run from their command-line entry points."""
+    from kestrel.plans import keyed, weblogs
+
+    logs = tmp_path / "logs"
+    spark.read.parquet(f"{sf0001}/access_lines.parquet").select("value") \
+        .write.text(str(logs))
+    weblogs.main(["--input", str(logs), "--output", str(tmp_path / "report")])
+    report = spark.read.parquet(str(tmp_path / "report" / "report"))
+    assert report.filter("report = 'content_size'").count() == 3
+
+    raw = tmp_path / "raw_log"
+    loyalty.user_log(spark, sf0001).write.option("header", "true").csv(str(raw))
+    loyalty.main(["--input", str(raw), "--output", str(tmp_path / "sample")])
+    assert spark.read.option("header", "true").csv(str(tmp_path / "sample")).columns[0] == "seq"
+
+    keyed.main(["--customers", f"{sf0001}/customer_info.parquet",
+                "--shopping", f"{sf0001}/shopping_info.parquet",
+                "--target", str(tmp_path / "synced")])
+    synced = spark.read.parquet(str(tmp_path / "synced"))
+    assert synced.count() == keyed.customer_purchases(spark, sf0001).count()
