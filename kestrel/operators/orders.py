@@ -162,7 +162,10 @@ def running_top_clients_from_values(values: DataFrame, k: int = 5, every_seconds
     """
     span = every_seconds * block_intervals
     step = F.expr(f"INTERVAL {every_seconds} SECONDS")
-    block_of = lambda c: F.floor(F.unix_seconds(c) / span).cast("bigint")
+
+    def block_of(c: F.Column) -> F.Column:
+        return F.floor(F.unix_seconds(c) / span).cast("bigint")
+
     segments = _segments(values, every_seconds)
     by_block = segments.select(
         "*", F.explode(F.sequence(block_of(F.col("seg_start")), block_of(F.col("seg_last")))).alias("block"))

@@ -51,6 +51,7 @@ def test_sequence_is_gap_free_under_any_partitioning(spark):
 
 
 def test_favourite_users_and_map_points(spark):
+    # Made-up clickstream rows for the test.
     rows = [(1, "u1", "i", 2, "c", None, "A"), (2, "u1", "i", 1, "c", None, "A"),
             (3, "u2", "i", 4, "c", None, "B"), (4, "u3", "i", 2, "c", None, "Z")]
     df = spark.createDataFrame(rows, "id bigint, uid string, item_id string, behavior_type int, "

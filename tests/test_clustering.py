@@ -40,6 +40,7 @@ def test_sizes_and_costs_match_centres(spark, fitted):
 
 
 def test_two_languages_split_into_two_clusters(spark):
+    # Made-up posts for the test.
     rows = [(i, None, "xx", "alpha beta gamma", ("a", "a", "xx", 1)) for i in range(10)] + \
            [(10 + i, None, "yy", "delta epsilon", ("b", "b", "yy", 1)) for i in range(10)]
     posts = spark.createDataFrame(rows, schemas.POST)
@@ -91,7 +92,10 @@ def test_route_stops_after_interval_passing_limit(spark, tmp_path, sf001):
     scored = clustering.score(clustering.load_model(path), plans.posts(spark, sf001)).join(
         plans.posts(spark, sf001).select("id", "created_at"), "id")
     hits = sorted((r.created_at, r.id) for r in scored.filter(F.col("prediction") == target).collect())
-    interval = lambda ts: int(ts.timestamp()) // 10
+
+    def interval(ts):
+        return int(ts.timestamp()) // 10
+
     running, cut = 0, None
     for iv in sorted({interval(t) for t, _ in hits}):
         running += sum(1 for t, _ in hits if interval(t) == iv)

@@ -63,6 +63,7 @@ def test_customer_sync_rerun_gives_same_table(spark, tmp_path, sf001):
 
 
 def test_flatten_defaults(spark):
+    # Made-up profiles for the test.
     from kestrel import schemas
     users = spark.createDataFrame(
         [("Ann", None, None, None, {"work": ("1 Rd", "X", "9")}),

@@ -55,6 +55,7 @@ LOG_SCHEMA = "user_id bigint, brand_id int, action int, gender int"
 
 
 def test_rates_and_loyalty_by_hand(spark):
+    # Made-up action-log rows for the test.
     rows = [(1, 1, 0, 0), (1, 1, 2, 0), (2, 1, 0, 0), (3, 1, 2, None)]
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     got = {r.segment: (r.buyers, r.users, r.rate) for r in ops.purchase_rate_by_gender(log).collect()}

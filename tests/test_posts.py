@@ -34,7 +34,10 @@ def test_matches_reference_sql(spark, request, folder, query, sql):
 def murmur3_32(data: bytes, seed: int = 42) -> int:
     """Plain MurmurHash3 x86 32-bit, as a signed integer."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF
-    rotl = lambda x, r: ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
+    def rotl(x, r):
+        return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
     n = len(data) // 4
     for i in range(n):
         k = struct.unpack_from("<I", data, 4 * i)[0]

@@ -25,6 +25,7 @@ def test_matches_reference_sql(spark, request, folder, query, sql):
     assert_same(query(spark, data_dir), duck(data_dir).execute(sql).fetchall())
 
 
+# Made-up access-log lines for the test, malformed ones included on purpose.
 LINES = [
     '10.0.0.1 - - [01/Jan/2024:00:00:05 +0000] "GET /a HTTP/1.1" 200 10',
     '10.0.0.1 - kim [01/Jan/2024:00:00:15 +0000] "GET /a HTTP/1.1" 200 11',

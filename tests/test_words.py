@@ -37,6 +37,7 @@ def test_sliding_word_counts(spark, sf001, tmp_path):
 
 
 def test_tokens_keep_case_and_punctuation(spark):
+    # Made-up feed lines for the test.
     lines = spark.createDataFrame([(0, 1, "Go go  go. "), (0, 2, ""), (0, 3, " \tx")],
                                   "partition int, offset bigint, value string")
     counts = {r.token: r.occurrences for r in ops.word_counts(lines).collect()}
