@@ -1,5 +1,5 @@
-"""Order-feed batch jobs: parse messages, list rejected ones, and the
-batch form of every stream result (used to check streams against tables)."""
+"""Order-feed batch jobs: parse messages and list rejected ones; reference
+SQL for the batch jobs and for every order stream result."""
 
 from __future__ import annotations
 
@@ -28,10 +28,6 @@ def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rejected_orders(order_feed(spark, data_dir))
 
 
-def parsed_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.parse_orders(order_feed(spark, data_dir))
-
-
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 _FIELDS = """
