@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.parsing import checked_decimal, checked_integer, order_fields
+from kestrel.functions.parsing import DECIMAL_PATTERN, checked_decimal, checked_integer, order_fields
 from kestrel.operators.ranking import top_k_per_group
 
 MESSAGE_KEYS = ["partition", "offset"]
-# Exact type for prices and traded values: up to 14 integer and 10 fraction
-# digits per price; amount (int) times price fits decimal(35,10).
+# Exact type for traded values: up to 14 integer and 10 fraction digits per
+# price, so amount (int) times price fits decimal(35,10). A longer price is
+# still a valid order (its double price is kept) but has no exact value.
 PRICE_DECIMAL = "decimal(24,10)"
 
 
@@ -31,7 +32,7 @@ def _valid(fields, f):
             & checked_integer(f[1], "bigint").isNotNull()
             & checked_integer(f[2], "bigint").isNotNull()
             & checked_integer(f[4], "int").isNotNull()
-            & checked_decimal(f[5], PRICE_DECIMAL).isNotNull())
+            & f[5].rlike(DECIMAL_PATTERN))
 
 
 def parse_orders(messages: DataFrame, typed_time: bool = False,
@@ -56,10 +57,11 @@ def parse_orders(messages: DataFrame, typed_time: bool = False,
         f[3].alias("symbol"),
         checked_integer(f[4], "int").alias("amount"),
         checked_decimal(f[5], PRICE_DECIMAL).alias("price_exact"),
+        F.when(f[5].rlike(DECIMAL_PATTERN), f[5].try_cast("double")).alias("price"),
         (f[6] == F.lit("B")).alias("buy"),
         _valid(fields, f).alias("_ok"))
     ok = F.col("_ok") & F.col("time").isNotNull() if typed_time else F.col("_ok")
-    out = parsed.filter(ok).withColumn("price", F.col("price_exact").cast("double"))
+    out = parsed.filter(ok)
     cols = [*carry, "time", "order_id", "client_id", "symbol", "amount", "price", "buy", "price_exact"]
     return out.select(*cols)
 

@@ -42,17 +42,18 @@ SELECT partition, "offset", arrived, value, f[1] AS time_text,
        CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS client_id,
        f[4] AS symbol,
        CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS amount,
-       CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(f[6] AS DECIMAL(24,10)) END AS price_exact,
+       regexp_full_match(f[6], '[+-]?[0-9]+([.][0-9]+)?') AS price_ok,
+       TRY_CAST(f[6] AS DECIMAL(24,10)) AS price_exact, TRY_CAST(f[6] AS DOUBLE) AS price_double,
        f[7] = 'B' AS buy, len(f) AS n
 FROM ({_FIELDS})
 """
 
 PARSED_ORDERS_SQL = f"""
 SELECT partition, "offset", arrived, time_text, order_id, client_id, symbol, amount, price_exact,
-       CAST(price_exact AS DOUBLE) AS price, buy
+       price_double AS price, buy
 FROM ({_CHECKED})
 WHERE n >= 7 AND order_id IS NOT NULL AND client_id IS NOT NULL AND amount IS NOT NULL
-  AND price_exact IS NOT NULL
+  AND coalesce(price_ok, false)
 """
 
 PARSE_ORDERS_SQL = f"""
@@ -71,7 +72,7 @@ WHERE t IS NOT NULL
 REJECTED_ORDERS_SQL = f"""
 SELECT partition, "offset", value FROM ({_CHECKED})
 WHERE NOT (n >= 7 AND order_id IS NOT NULL AND client_id IS NOT NULL AND amount IS NOT NULL
-           AND price_exact IS NOT NULL)
+           AND coalesce(price_ok, false))
 """
 
 _SECONDS = "epoch_us(arrived) // 1000000"
