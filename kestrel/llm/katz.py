@@ -201,7 +201,7 @@ def score_documents(docs: DataFrame, train: str) -> DataFrame:
     train_tokens, base_score (add-one estimate of single words) and score.
     """
     blocks = text_blocks(docs)
-    ranges = max(1, blocks // 2)
+    ranges = max(1, blocks // 4)  # rows exchanged: at most blocks times ranges
     grouped = docs.select("doc_id", "text", F.coalesce(F.col(train), F.lit(False)).alias("_train"), F.pmod(
         F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("_block")).groupBy("_block")
 

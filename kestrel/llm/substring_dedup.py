@@ -146,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < PERIOD:
         raise ValueError(f"a window needs at least {PERIOD} words")
     blocks = text_blocks(docs)
-    ranges = max(1, blocks // 2)
+    ranges = max(1, blocks // 4)  # rows exchanged: at most blocks times ranges
     columns = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     result = StructType([f for f in docs.schema]).add("n_words", LongType()).add("n_removed", LongType())
 

@@ -95,9 +95,9 @@ def range_cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return np.append(np.searchsorted(hashes, np.array(bounds, dtype=np.uint64)), len(hashes))
 
 
-def text_blocks(docs: DataFrame, block_bytes: int = 16_000_000) -> int:
+def text_blocks(docs: DataFrame, block_bytes: int = 8_000_000) -> int:
     """How many blocks of about ``block_bytes`` of text ``docs`` makes, and at
-    least two for each shuffle partition."""
+    least one for each shuffle partition."""
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * partitions, -(-total // block_bytes))
+    return max(partitions, -(-total // block_bytes))
