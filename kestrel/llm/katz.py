@@ -16,14 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import Words, mixed, range_cuts, text_blocks
+from kestrel.llm.words import Words, mixed, range_cuts, squeezed, text_blocks, unsqueezed
 
 # Good-Turing discounts apply up to this count.
 DISCOUNTED = 5
 BEGIN, END = np.uint64(1), np.uint64(2)
 WORDS, PAIRS, HISTORIES = 0, 1, 2
 
-QUESTION = "step int, block int, range int, hashes binary, values binary"
+# Pairs are told apart by this many leading bits of their hash.
+PAIR_BITS = 48
+
+QUESTION = "step int, block int, range int, n int, hashes binary, values binary"
 ANSWER = "step int, block int, range int, values binary, totals array<bigint>"
 
 
@@ -73,16 +76,19 @@ class _Block:
         return pa.table({
             "step": pa.array(np.full(len(asked), step, np.int32)),
             "block": pa.array(np.full(len(asked), self.number, np.int32)), "range": pa.array(asked.astype(np.int32)),
-            "hashes": pa.array([hashes[cuts[r]:cuts[r + 1]].tobytes() for r in asked], pa.binary()),
-            "values": pa.array([values[cuts[r]:cuts[r + 1]].tobytes() for r in asked], pa.binary())})
+            "n": pa.array(np.diff(cuts)[asked].astype(np.int32)),
+            "hashes": pa.array([squeezed(np.diff(hashes[cuts[r]:cuts[r + 1]], prepend=np.uint64(0))) for r in asked],
+                               pa.binary()),
+            "values": pa.array([squeezed(values[cuts[r]:cuts[r + 1]]) for r in asked], pa.binary())})
 
     def answer(self, step: int, hashes: np.ndarray, like: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The table's value for each of ``hashes``, and the table's totals."""
         cuts, out, totals = range_cuts(hashes, self.ranges), np.zeros_like(like), np.zeros(DISCOUNTED + 3, np.int64)
         for row in self.answers:
             if row["step"] == step:
-                out[cuts[row["range"]]:cuts[row["range"] + 1]] = np.frombuffer(
-                    row["values"], like.dtype).reshape(-1, *like.shape[1:])
+                begin, end = cuts[row["range"]], cuts[row["range"] + 1]
+                n = (end - begin) * like[0].size
+                out[begin:end] = unsqueezed(row["values"], n, like.dtype).reshape(-1, *like.shape[1:])
                 totals = np.array(row["totals"])
         return out, totals
 
@@ -103,6 +109,7 @@ class _Block:
         often = self.count >= 2
         self.may_repeat = often[self.token] & often[self.history]
         pair = mixed(self.keys[self.history[self.may_repeat]] * np.uint64(3) + self.keys[self.token[self.may_repeat]])
+        pair &= np.uint64(2 ** 64 - 2 ** (64 - PAIR_BITS))
         self.pairs, self.first, self.pair = np.unique(pair, return_index=True, return_inverse=True)
 
     def ask_pairs(self) -> pa.Table:
@@ -112,8 +119,8 @@ class _Block:
         once = int((self.learns & ~self.may_repeat).sum())
         return pa.concat_tables([rows, pa.table({
             "step": pa.array([PAIRS], pa.int32()), "block": pa.array([-1], pa.int32()),
-            "range": pa.array([self.number % self.ranges], pa.int32()), "hashes": pa.array([b""], pa.binary()),
-            "values": pa.array([np.array([once]).tobytes()], pa.binary())})])
+            "range": pa.array([self.number % self.ranges], pa.int32()), "n": pa.array([once], pa.int32()),
+            "hashes": pa.array([None], pa.binary()), "values": pa.array([None], pa.binary())})])
 
     def know_pairs(self) -> None:
         """Probability of each stored pair: those that occur at least twice."""
@@ -150,10 +157,10 @@ def _table_range(questions: pa.Table) -> pa.Table:
     """Corpus-wide values of one range of a table's keys, for every block that asks."""
     rows = questions.to_pylist()
     step, kind = rows[0]["step"], {WORDS: np.int64, PAIRS: np.int32, HISTORIES: np.float64}
-    once = sum(int(np.frombuffer(r["values"], np.int64)[0]) for r in rows if r["block"] < 0)
+    once = sum(r["n"] for r in rows if r["block"] < 0)
     rows = [r for r in rows if r["block"] >= 0]
-    hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint64) for r in rows] or [np.empty(0, np.uint64)])
-    values = np.concatenate([np.frombuffer(r["values"], kind[step]) for r in rows] or [np.empty(0, kind[step])])
+    hashes = np.concatenate([np.cumsum(unsqueezed(r["hashes"], r["n"], np.uint64), dtype=np.uint64) for r in rows] or [np.empty(0, np.uint64)])
+    values = np.concatenate([unsqueezed(r["values"], r["n"] * (2 if step == HISTORIES else 1), kind[step]) for r in rows] or [np.empty(0, kind[step])])
     keys, first, of = np.unique(hashes, return_index=True, return_inverse=True)
     totals = np.zeros(DISCOUNTED + 3, dtype=np.int64)
     if step == HISTORIES:
@@ -168,8 +175,8 @@ def _table_range(questions: pa.Table) -> pa.Table:
         if step == PAIRS:  # the lowest bit tells one block to count the pair for its history
             out = out * 2
             out[first] += 1
-    parts = np.split(out, np.cumsum([len(r["hashes"]) // 8 for r in rows])[:-1]) if rows else []
-    answers = [{"step": step, "block": r["block"], "range": r["range"], "values": p.tobytes(), "totals": None}
+    parts = np.split(out, np.cumsum([r["n"] for r in rows])[:-1]) if rows else []
+    answers = [{"step": step, "block": r["block"], "range": r["range"], "values": squeezed(p), "totals": None}
                for r, p in zip(rows, parts)]
     answers.append({"step": step, "block": -1, "range": questions["range"][0].as_py(), "values": None,
                     "totals": totals.tolist()})
@@ -181,9 +188,9 @@ def _table_range(questions: pa.Table) -> pa.Table:
 def _answered(questions: DataFrame) -> DataFrame:
     """Every block's answers from one table, with the table's totals."""
     answers = questions.groupBy("range").applyInArrow(_table_range, ANSWER)
-    totals = answers.filter("block < 0").agg(F.array(*[F.sum(F.get("totals", F.lit(k))) for k in range(DISCOUNTED + 3)])
+    totals = answers.filter("block < 0").groupBy("step").agg(F.array(*[F.sum(F.get("totals", F.lit(k))) for k in range(DISCOUNTED + 3)])
                                              .alias("totals"))
-    return answers.filter("block >= 0").drop("totals").crossJoin(F.broadcast(totals))  # one row
+    return answers.filter("block >= 0").drop("totals").join(F.broadcast(totals), "step")  # one row of totals
 
 
 def score_documents(docs: DataFrame, train: str) -> DataFrame:

@@ -95,6 +95,20 @@ def range_cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return np.append(np.searchsorted(hashes, np.array(bounds, dtype=np.uint64)), len(hashes))
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """Numbers compressed with their first bytes together, then their second
+    ones and so on, which suits small or similar numbers."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, count: int, kind: type) -> np.ndarray:
+    """``count`` numbers that ``squeezed`` was given."""
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, count * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, count).T).view(kind).reshape(-1)
+
+
 def text_blocks(docs: DataFrame, block_bytes: int = 8_000_000) -> int:
     """How many blocks of about ``block_bytes`` of text ``docs`` makes, and at
     least one for each shuffle partition."""
