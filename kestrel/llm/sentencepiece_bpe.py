@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -61,34 +61,24 @@ def model_bytes(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + _field(2, trainer) + _field(3, normaliser)
 
 
-def pre_token_encoder(tokens: list[bytes]) -> Callable[[str], list[int]]:
-    """Encodes a text, each match of the split pattern for itself."""
+@lru_cache(maxsize=2)
+def _word_encoder(rank_file: bytes) -> WordwiseEncoder:
     import regex
     import sentencepiece
 
+    tokens = read_ranks(rank_file)
     model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
     ranks = {token: rank for rank, token in enumerate(tokens)}
     # White space is meant as Unicode defines it, without the separators U+001C to U+001F.
     pattern = regex.compile(SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
                             .replace(r"\S", r"\P{White_Space}"))
 
-    def encode(text: str) -> list[int]:
-        ids: list[int] = []
-        for match in pattern.findall(text):
-            raw = match.encode()
-            rank = ranks.get(raw)
-            if rank is None:
-                ids += model.encode("".join(map(BYTE_CHARS.__getitem__, raw)))
-            else:
-                ids.append(rank)
-        return ids
-
-    return encode
+    def encode_piece(piece: str) -> list[int]:
+        raw = piece.encode()
+        rank = ranks.get(raw)
+        return model.encode("".join(map(BYTE_CHARS.__getitem__, raw))) if rank is None else [rank]
 
-
-@lru_cache(maxsize=2)
-def _word_encoder(rank_file: bytes) -> WordwiseEncoder:
-    return WordwiseEncoder(pre_token_encoder(read_ranks(rank_file)))
+    return WordwiseEncoder(lambda text: [i for piece in pattern.findall(text) for i in encode_piece(piece)], encode_piece)
 
 
 class ByteBpe:

@@ -39,10 +39,10 @@ def pack(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     # The best selector at each position: the most values that all fit.
     n = len(values)
     selector = np.zeros(n, dtype=np.int8)
-    position = np.arange(n)
-    left = np.repeat(ends, ends - starts) - position
+    position = np.arange(n, dtype=np.int32)
+    left = np.repeat(ends.astype(np.int32), ends - starts) - position
     for s in range(len(COUNTS) - 1, 0, -1):
-        too_wide = np.where(values >> np.uint64(WIDTHS[s]) != 0, position, n)
+        too_wide = np.where(values >> np.uint64(WIDTHS[s]) != 0, position, np.int32(n))
         clear = np.minimum.accumulate(too_wide[::-1])[::-1] - position
         selector[clear >= np.minimum(left, COUNTS[s])] = s
     # Walk all blocks together, one word of each at a time.

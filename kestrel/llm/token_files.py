@@ -19,6 +19,12 @@ FILE_SCHEMA = ("file_no int, doc_id bigint, start_in_file bigint, n_tokens bigin
                "block_words binary, words binary")
 
 
+# Byte-level vocabularies write visible bytes as themselves and the others, in
+# order, as characters from U+0100 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = [chr(b) if b in VISIBLE else chr(256 + sum(c not in VISIBLE for c in range(b))) for b in range(256)]
+
+
 @lru_cache(maxsize=2)
 def _word_encoder(tokenizer_json: str) -> WordwiseEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -26,7 +32,9 @@ def _word_encoder(tokenizer_json: str) -> WordwiseEncoder:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return WordwiseEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    merge = tokenizer.model.tokenize
+    return WordwiseEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, lambda piece: [
+        token.id for token in merge("".join(map(BYTE_CHARS.__getitem__, piece.encode())))])
 
 
 def token_ids(spark: SparkSession, tokenizer_path: str) -> Callable[[Column], Column]:

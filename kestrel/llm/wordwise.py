@@ -9,10 +9,9 @@ repeat a great deal, can be remembered.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 
-import numpy as np
-
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -20,23 +19,31 @@ LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 class WordwiseEncoder(dict):
-    """Maps texts to ids, as little-endian unsigned 32-bit integers.
+    """Maps texts to ids, as unsigned 32-bit integers.
 
-    ``encode`` gives the ids of any text. As a dictionary, it holds the ids of
+    ``encode`` gives the ids of any text, ``encode_piece`` those of a text that
+    the split pattern leaves whole. As a dictionary, it holds the ids of
     words: under ``word`` those of a space and the word, under a space and
     ``word`` those of the word alone. It forgets all once ``most`` words are
     held, so its memory is bounded.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]],
+                 most: int = 1_000_000):
         super().__init__()
-        self.encode, self.most = encode, most
+        self.encode, self.encode_piece, self.most = encode, encode_piece, most
 
     def __missing__(self, word: str) -> bytes:
         if word == "" or word == " " or word[-1].isspace() or word.lstrip(" ")[0].isspace():
             raise ValueError("white space here belongs to a longer run")
         text = word[1:] if word[0] == " " else " " + word
-        ids = np.array(self.encode(text), dtype="<u4").tobytes()
+        letters = text.lstrip(" ")
+        if letters.isalpha():
+            ids = array("I", self.encode_piece(text)).tobytes()
+        elif letters[-1] in ".,!" and letters[:-1].isalpha():  # the pattern cuts letters from signs
+            ids = self[word[:-1]] + array("I", self.encode_piece(letters[-1])).tobytes()
+        else:
+            ids = array("I", self.encode(text)).tobytes()
         if len(word) <= 64:
             if len(self) >= self.most:
                 self.clear()
@@ -53,6 +60,6 @@ class WordwiseEncoder(dict):
         except ValueError:
             pass
         parts = LONE_SPACE.split(text)
-        return b"".join(np.array(self.encode(" " + part if k else part), dtype="<u4").tobytes()
+        return b"".join(array("I", self.encode(" " + part if k else part)).tobytes()
                         if part[0].isspace() or part[-1].isspace() else self[part if k else " " + part]
                         for k, part in enumerate(parts))
