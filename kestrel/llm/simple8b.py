@@ -42,7 +42,10 @@ def pack(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     position = np.arange(n, dtype=np.int32)
     left = np.repeat(ends.astype(np.int32), ends - starts) - position
     for s in range(len(COUNTS) - 1, 0, -1):
-        too_wide = np.where(values >> np.uint64(WIDTHS[s]) != 0, position, np.int32(n))
+        wide = values >> np.uint64(WIDTHS[s]) != 0
+        if s < len(COUNTS) - 1 and (1 - wide.mean()) ** COUNTS[s] < 0.001:
+            continue  # hardly ever of use
+        too_wide = np.where(wide, position, np.int32(n))
         clear = np.minimum.accumulate(too_wide[::-1])[::-1] - position
         selector[clear >= np.minimum(left, COUNTS[s])] = s
     # Walk all blocks together, one word of each at a time.

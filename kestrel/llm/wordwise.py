@@ -29,7 +29,7 @@ class WordwiseEncoder(dict):
     """
 
     def __init__(self, encode: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]],
-                 most: int = 1_000_000):
+                 most: int = 600_000):
         super().__init__()
         self.encode, self.encode_piece, self.most = encode, encode_piece, most
 
@@ -44,7 +44,7 @@ class WordwiseEncoder(dict):
             ids = self[word[:-1]] + array("I", self.encode_piece(letters[-1])).tobytes()
         else:
             ids = array("I", self.encode(text)).tobytes()
-        if len(word) <= 64:
+        if len(word) <= 40:
             if len(self) >= self.most:
                 self.clear()
             self[word] = ids
