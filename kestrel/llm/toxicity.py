@@ -72,19 +72,24 @@ class Lexicon:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and other documents per word and word beginning, in this task."""
+    """Toxic and other documents per word and word beginning, summed over some
+    documents at a time."""
+    def counted(counts: tuple[Counter, Counter]) -> pa.RecordBatch:
+        terms = list(counts[0].keys() | counts[1].keys())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(terms, pa.string()), pa.array([counts[1][t] for t in terms], pa.int64()),
+             pa.array([counts[0][t] for t in terms], pa.int64())], names=["term", "toxic", "other"])
+
     counts = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
             words = set(folded(text.as_py()).split())
             counts[toxic].update({f" {word} " for word in words}
                                  | {f" {word[:n]}" for word in words for n in STEM_LENGTHS if len(word) >= n})
-    terms = list(counts[0].keys() | counts[1].keys())
-    for first in range(0, len(terms), 100_000):
-        part = terms[first:first + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), pa.array([counts[1][t] for t in part], pa.int64()),
-                                          pa.array([counts[0][t] for t in part], pa.int64())],
-                                         names=["term", "toxic", "other"])
+            if len(counts[0]) + len(counts[1]) > 200_000:
+                yield counted(counts)
+                counts = (Counter(), Counter())
+    yield counted(counts)
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_terms: int = 10_000,
