@@ -35,19 +35,10 @@ def distinct_users(log: DataFrame) -> DataFrame:
     return log.agg(F.count_distinct("user_id").alias("users"))
 
 
-def approx_distinct_users(log: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Estimated distinct users: a HyperLogLog++ sketch (relative standard
-    deviation ``rsd``, so 5% is more than four deviations), replaced by the
-    exact count when the estimate is small enough for an exact count to be
-    cheap.
-
-    The estimate is one scalar from a partial-aggregated sketch; only when it
-    is below ``exact_below`` does a second, exact pass run.
-    """
-    estimate = log.agg(F.approx_count_distinct("user_id", rsd).alias("users"))
-    if estimate.first()["users"] < exact_below:
-        return distinct_users(log)
-    return estimate
+def approx_distinct_users(log: DataFrame) -> DataFrame:
+    """Estimated distinct users from one theta sketch: exact up to several
+    thousand users, about 1% off beyond."""
+    return log.agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", 14)).alias("users"))
 
 
 def unrepeated_record_count(log: DataFrame, key: list[str] | None = None) -> DataFrame:

@@ -52,7 +52,7 @@ def content_size_stats(logs: DataFrame) -> DataFrame:
     """
     n = F.count(F.lit(1))
     return logs.agg(
-        F.when(n > 0, F.expr("sum(content_size) div count(1)")).alias("avg_size"),
+        F.when(n > 0, F.expr("sum(CAST(content_size AS decimal(28,0))) div count(1)")).alias("avg_size"),
         F.min("content_size").alias("min_size"),
         F.max("content_size").alias("max_size"),
         n.alias("lines"))

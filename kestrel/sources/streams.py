@@ -13,11 +13,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     """Read table ``name`` of ``data_dir`` as a stream of its Parquet files.
 
     The schema is taken from the table itself, so nothing is inferred per
-    batch. Only files whose name is ``<name>.parquet`` are picked up.
+    batch. A table may be a folder of part files or a single file; a stream
+    needs a folder, so for a single file the folder around it is read and
+    other names in it are left out.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return stream_parquet(spark, data_dir, schema, f"{name}.parquet",
-                          max_files_per_trigger)
+    table = spark.read.parquet(table_path(data_dir, name))
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return stream_parquet(spark, data_dir, table.schema, f"{name}.parquet", max_files_per_trigger)
+    return stream_parquet(spark, table_path(data_dir, name), table.schema,
+                          max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_parquet(spark: SparkSession, directory: str, schema: StructType,

@@ -45,7 +45,7 @@ def _count_by(key: str):
 # Partial aggregates per micro-batch, merged across batches when read.
 PARTS = {
     "sizes": lambda batch: parsed_panes(batch).groupBy("pane").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("content_size").alias("total"),
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("content_size").cast("decimal(28,0)")).alias("total"),
         F.min("content_size").alias("min_size"), F.max("content_size").alias("max_size")),
     "codes": _count_by("response_code"),
     "ips": _count_by("ip_address"),
@@ -145,7 +145,7 @@ def land_lines_from(spark: SparkSession, lines: DataFrame, dest: str, checkpoint
     ``checkpoint`` neither loses nor repeats lines; readers of ``dest`` see
     only committed files."""
     run_to_end(unique_lines(lines).select("value"), checkpoint, fmt="text", path=dest)
-    return spark.read.text(dest)
+    return spark.read.option("lineSep", "\n").text(dest)
 
 
 # --- Queries over a data folder: the table is read as a stream -------------

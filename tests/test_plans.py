@@ -10,8 +10,7 @@ from kestrel.plans import behavior, keyed, loyalty, orders, posts, weblogs, word
 SKIP = {"main", "export_rows", "language_report", "train_model", "saved_cluster_model",
         "fitted_hashed_model", "search_clusterings", "train_post_cluster_model",
         "assign_post_clusters", "cluster_for_language", "fit_post_clusters", "clustering_cost",
-        "embedded_post_features", "customer_shopping_sync", "append_numbered_counters",
-        "approx_distinct_users"}
+        "embedded_post_features", "customer_shopping_sync", "append_numbered_counters"}
 
 
 def batch_queries():
