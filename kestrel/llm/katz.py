@@ -12,7 +12,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +53,7 @@ class _Block:
     def __init__(self, table: pa.Table, answers: pa.Table | None, ranges: int):
         self.number, self.ranges = table["_block"][0].as_py(), ranges
         self.table = table.sort_by([("doc_id", "ascending"), ("_train", "ascending"), ("text", "ascending")])
-        words = Words(pc.ascii_lower(pc.fill_null(self.table["text"], "")))
+        words = Words(self.table["text"], lower=True)
         self.lengths = words.counts() + 1
         ends = np.cumsum(self.lengths)
         tokens = np.full(int(ends[-1]), END)

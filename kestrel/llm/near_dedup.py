@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +36,7 @@ LEAST_AGREEMENT = 0.5
 def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text: their hashes, text by text, and the
     bounds between texts. A text of fewer words has all of them as one shingle."""
-    lower = pa.compute.ascii_lower(pa.compute.fill_null(texts.cast(pa.large_string()), ""))
-    words = Words(lower)
+    words = Words(texts, lower=True)
     counts = words.counts()
     doc = np.repeat(np.arange(len(counts)), np.where(counts < SHINGLE, counts > 0, counts - SHINGLE + 1))
     starts = np.arange(len(doc)) - np.searchsorted(doc, doc) + words.first[doc]

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[32, *range(9, 14)]] = True
 
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 # Odd, so that its powers can be divided by modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 SLICE = 4_000_000
@@ -45,7 +48,8 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
 
 
 class Words:
-    """The words of a column of texts; a null text has none.
+    """The words of a column of texts, with A-Z in lower case if ``lower``; a
+    null text has none.
 
     ``data`` holds all texts, each followed by a line feed; text k spans
     ``offsets[k]`` to ``offsets[k + 1] - 1``. Word i spans ``starts[i]`` to
@@ -53,9 +57,11 @@ class Words:
     ``first[k + 1]``.
     """
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, lower: bool = False):
         raw = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
         self.data = np.frombuffer(b"\n".join([*raw, b""]), dtype=np.uint8)
+        if lower:
+            self.data = LOWER[self.data]
         self.offsets = np.concatenate(([0], np.cumsum([len(t) + 1 for t in raw], dtype=np.int64)))
         space = np.concatenate(([True], IS_SPACE[self.data]))
         edges = np.flatnonzero(space[1:] != space[:-1])
