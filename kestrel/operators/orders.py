@@ -4,7 +4,8 @@ the running top clients.
 A message is ``time,order_id,client_id,symbol,amount,price,side``; side
 ``B`` is a buy and anything else a sell. Totals are gross: buys and sells
 both add ``amount * price``, summed as exact decimals so that the result
-does not depend on arrival order.
+does not depend on arrival order. Digits beyond the 14th before the point and
+the 10th after it are summed apart, as doubles, so that no order is left out.
 """
 
 from __future__ import annotations
@@ -12,14 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.parsing import DECIMAL_PATTERN, checked_decimal, checked_integer, order_fields
+from kestrel.functions.parsing import DECIMAL_PATTERN, checked_integer, far_digits, near_digits, order_fields
 from kestrel.operators.ranking import top_k_per_group
 
 MESSAGE_KEYS = ["partition", "offset"]
-# Exact type for traded values: up to 14 integer and 10 fraction digits per
-# price, so amount (int) times price fits decimal(35,10). A longer price is
-# still a valid order (its double price is kept) but has no exact value.
-PRICE_DECIMAL = "decimal(24,10)"
 
 
 def _fields(value):
@@ -27,6 +24,10 @@ def _fields(value):
     return fields, [F.get(fields, i) for i in range(7)]
 
 
+def _typed_time(text):
+    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+
+
 def _valid(fields, f):
     return ((F.size(fields) >= 7)
             & checked_integer(f[1], "bigint").isNotNull()
@@ -47,22 +48,20 @@ def parse_orders(messages: DataFrame, typed_time: bool = False,
     """
     fields, f = _fields(F.col("value"))
     carry = [c for c in list(keep) + ["arrived"] if c in messages.columns]
-    time_col = f[0]
-    if typed_time:
-        time_col = F.try_to_timestamp(F.concat(f[0], F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    time_col = _typed_time(f[0]) if typed_time else f[0]
     parsed = messages.select(
         *carry, time_col.alias("time"),
         checked_integer(f[1], "bigint").alias("order_id"),
         checked_integer(f[2], "bigint").alias("client_id"),
         f[3].alias("symbol"),
         checked_integer(f[4], "int").alias("amount"),
-        checked_decimal(f[5], PRICE_DECIMAL).alias("price_exact"),
+        near_digits(f[5]).alias("price_near"), far_digits(f[5]).alias("price_far"),
         F.when(f[5].rlike(DECIMAL_PATTERN), f[5].try_cast("double")).alias("price"),
         (f[6] == F.lit("B")).alias("buy"),
         _valid(fields, f).alias("_ok"))
     ok = F.col("_ok") & F.col("time").isNotNull() if typed_time else F.col("_ok")
     out = parsed.filter(ok)
-    cols = [*carry, "time", "order_id", "client_id", "symbol", "amount", "price", "buy", "price_exact"]
+    cols = [*carry, "time", "order_id", "client_id", "symbol", "amount", "price", "buy", "price_near", "price_far"]
     return out.select(*cols)
 
 
@@ -72,15 +71,58 @@ def rejected_orders(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     return messages.filter(~F.coalesce(_valid(fields, f), F.lit(False))).select(*keep, "value")
 
 
+def rejected_order_counts(messages: DataFrame) -> DataFrame:
+    """Malformed messages per UTC hour of arrival and first fault found, where
+    the time must be readable too."""
+    fields, f = _fields(F.col("value"))
+    ids = checked_integer(f[1], "bigint").isNotNull() & checked_integer(f[2], "bigint").isNotNull()
+    reason = (F.when(F.size(fields) < 7, "too few fields").when(~ids, "bad id")
+              .when(checked_integer(f[4], "int").isNull(), "bad amount")
+              .when(~f[5].rlike(DECIMAL_PATTERN), "bad price").when(_typed_time(f[0]).isNull(), "bad time"))
+    return (messages.select(interval("arrived", "1 hour").start.alias("hour"), reason.alias("reason"))
+            .filter("reason IS NOT NULL").groupBy("hour", "reason").agg(F.count(F.lit(1)).alias("messages")))
+
+
+def price_bars(orders: DataFrame, every: str = "5 minutes") -> DataFrame:
+    """First, highest, lowest and last price, amount and traded value of each
+    symbol and arrival interval, in a form that :func:`merged_price_bars` adds up."""
+    place = F.struct("arrived", "partition", "offset", "price")
+    return (traded_value(orders).groupBy(interval("arrived", every).alias("w"), "symbol")
+            .agg(F.min(place).alias("first"), F.max("price").alias("high"), F.min("price").alias("low"),
+                 F.max(place).alias("last"), F.sum("amount").alias("volume"), *summed_value()))
+
+
+def merged_price_bars(parts: DataFrame) -> DataFrame:
+    """One bar per interval and symbol from the bars of several batches."""
+    bars = parts.groupBy("w", "symbol").agg(
+        F.min("first").alias("first"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max("last").alias("last"), F.sum("volume").alias("volume"), *summed_value())
+    return bars.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "symbol",
+                       F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"),
+                       "volume", whole_value(F.col("value"), F.col("far")).alias("turnover"))
+
+
 def traded_value(orders: DataFrame) -> DataFrame:
-    """Adds ``value``: the exact ``amount * price`` of each order."""
-    return orders.withColumn("value", F.col("amount").cast("decimal(10,0)") * F.col("price_exact"))
+    """Adds ``amount * price`` of each order, as ``value`` (exact) and ``far``
+    (digits far from the point)."""
+    return orders.withColumns({"value": F.col("amount").cast("decimal(10,0)") * F.col("price_near"),
+                               "far": F.col("amount") * F.col("price_far")})
+
+
+def summed_value() -> list[F.Column]:
+    """Sums of both parts of traded values."""
+    return [F.sum("value").alias("value"), F.sum("far").alias("far")]
+
+
+def whole_value(value: F.Column, far: F.Column) -> F.Column:
+    """Both parts of a traded value as one double."""
+    return value.cast("double") + far
 
 
 def client_totals(orders: DataFrame) -> DataFrame:
     """Gross traded value per client, as a double."""
     return (traded_value(orders).groupBy("client_id")
-            .agg(F.sum("value").cast("double").alias("total")))
+            .agg(whole_value(F.sum("value"), F.sum("far")).alias("total")))
 
 
 def interval(ts_col: str, length: str) -> F.Column:
@@ -113,7 +155,7 @@ def interval_client_values(orders: DataFrame, every: str = "6 seconds",
     """Exact traded value per (interval end, client): the unit of state for
     running totals; orders of a hot client collapse to one row per interval."""
     return (traded_value(orders).groupBy(interval(ts_col, every).end.alias("interval_end"), "client_id")
-            .agg(F.sum("value").alias("value")))
+            .agg(*summed_value()))
 
 
 def _segments(values: DataFrame, every_seconds: int) -> DataFrame:
@@ -121,11 +163,12 @@ def _segments(values: DataFrame, every_seconds: int) -> DataFrame:
     for: from the interval it changed up to the interval before its next
     change (or the last interval end of the stream)."""
     w = Window.partitionBy("client_id").orderBy("interval_end")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
     # The running sum is exact; it is turned into a double before any
     # expansion so the wide part of the plan carries and sorts plain doubles.
     running = values.select(
         "client_id", "interval_end",
-        F.sum("value").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("total"),
+        whole_value(F.sum("value").over(so_far), F.sum("far").over(so_far)).alias("total"),
         F.lead("interval_end").over(w).alias("next_end"))
     last_end = values.agg(F.max("interval_end")).scalar()
     step = F.expr(f"INTERVAL {every_seconds} SECONDS")

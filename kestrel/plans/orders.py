@@ -28,6 +28,11 @@ def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rejected_orders(order_feed(spark, data_dir))
 
 
+def order_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and why order messages were malformed."""
+    return ops.rejected_order_counts(order_feed(spark, data_dir))
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 _FIELDS = """
@@ -42,7 +47,7 @@ SELECT partition, "offset", arrived, value, f[1] AS time_text,
        CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS client_id,
        f[4] AS symbol,
        CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS amount,
-       regexp_full_match(f[6], '[+-]?[0-9]+([.][0-9]+)?') AS price_ok,
+       regexp_full_match(f[6], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') AS price_ok,
        TRY_CAST(f[6] AS DECIMAL(24,10)) AS price_exact, TRY_CAST(f[6] AS DOUBLE) AS price_double,
        f[7] = 'B' AS buy, len(f) AS n
 FROM ({_FIELDS})
@@ -122,3 +127,20 @@ SELECT window_end, name, "values", name || ': ' || array_to_string("values", ','
   SELECT window_end, name, [CAST(orders AS VARCHAR)] AS "values" FROM ({SIDE_COUNTS_SQL})
   UNION ALL SELECT snapshot_end, name, "values" FROM ({TOP_CLIENTS_LIST_SQL}))
 """
+
+ORDER_QUARANTINE_REPORT_SQL = f"""
+SELECT to_timestamp(({_SECONDS}) // 3600 * 3600) AS hour,
+       CASE WHEN n < 7 THEN 'too few fields' WHEN order_id IS NULL OR client_id IS NULL THEN 'bad id'
+            WHEN amount IS NULL THEN 'bad amount' WHEN NOT price_ok THEN 'bad price' ELSE 'bad time' END AS reason,
+       count(*) AS messages
+FROM ({_CHECKED}) LEFT JOIN (SELECT partition, "offset", 1 AS good FROM ({PARSE_ORDERS_TYPED_SQL})) USING (partition, "offset")
+WHERE good IS NULL GROUP BY ALL
+"""
+
+SYMBOL_PRICE_BARS_SQL = f"""
+SELECT to_timestamp(({_SECONDS}) // 300 * 300) AS window_start, to_timestamp(({_SECONDS}) // 300 * 300 + 300) AS window_end,
+       symbol, first(price ORDER BY arrived, partition, "offset") AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY arrived, partition, "offset") AS close, CAST(sum(amount) AS BIGINT) AS volume,
+       CAST(sum(amount * price_exact) AS DOUBLE) AS turnover
+FROM ({PARSED_ORDERS_SQL}) GROUP BY ALL
+"""

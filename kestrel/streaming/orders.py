@@ -39,6 +39,7 @@ PARTS = {
     "sides": _window_counts("6 seconds", ops.side_label, "name"),
     "values": lambda batch: ops.interval_client_values(ops.parse_orders(batch)),
     "rejected": lambda batch: ops.rejected_orders(batch),
+    "bars": lambda batch: ops.price_bars(ops.parse_orders(batch)),
 }
 
 
@@ -55,11 +56,11 @@ def merged_counts(partials: DataFrame, key: str) -> DataFrame:
 
 def merged_values(partials: DataFrame) -> DataFrame:
     """Exact traded value per (interval end, client)."""
-    return partials.groupBy("interval_end", "client_id").agg(F.sum("value").alias("value"))
+    return partials.groupBy("interval_end", "client_id").agg(*ops.summed_value())
 
 
 def totals_of(values: DataFrame) -> DataFrame:
-    return values.groupBy("client_id").agg(F.sum("value").cast("double").alias("total"))
+    return values.groupBy("client_id").agg(ops.whole_value(F.sum("value"), F.sum("far")).alias("total"))
 
 
 def buy_flag_counts_from(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
@@ -133,6 +134,12 @@ def order_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_metrics_from(spark, _feed(spark, data_dir), run_folder(spark, "order_metrics"))
 
 
+def symbol_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price bars per symbol and five minutes of arrival."""
+    parts = run_parts(spark, _feed(spark, data_dir), run_folder(spark, "symbol_price_bars"), ["bars"])
+    return ops.merged_price_bars(parts["bars"])
+
+
 def main(argv: list[str] | None = None) -> None:
     """Long-lived order-metrics job: read the order topics as one stream,
     write each micro-batch's partial side counts, client values and rejected

@@ -15,6 +15,7 @@ BATCH = [
     (plans.parse_orders, plans.PARSE_ORDERS_SQL),
     (plans.parse_orders_typed, plans.PARSE_ORDERS_TYPED_SQL),
     (plans.rejected_orders, plans.REJECTED_ORDERS_SQL),
+    (plans.order_quarantine_report, plans.ORDER_QUARANTINE_REPORT_SQL),
 ]
 
 STREAMS = [
@@ -24,6 +25,7 @@ STREAMS = [
     (streams.client_total_snapshots, plans.CLIENT_TOTAL_SNAPSHOTS_SQL),
     (streams.running_top_clients, plans.RUNNING_TOP_CLIENTS_SQL),
     (streams.top_clients_list, plans.TOP_CLIENTS_LIST_SQL),
+    (streams.symbol_price_bars, plans.SYMBOL_PRICE_BARS_SQL),
     (streams.order_metrics_stream, plans.ORDER_METRICS_STREAM_SQL),
 ]
 
@@ -53,13 +55,22 @@ def test_parse_by_hand(spark):
     msgs = spark.createDataFrame([(0, i, v) for i, v in enumerate(MESSAGES)],
                                  "partition int, offset bigint, value string")
     parsed = {r.order_id: r for r in ops.parse_orders(msgs).collect()}
-    assert sorted(parsed) == [1, 2, 3, 4, 7]
+    assert sorted(parsed) == [1, 2, 3, 4, 7, 8]
     assert parsed[3].buy is True and parsed[4].buy is False and parsed[2].buy is False
     typed = {r.order_id: r.time for r in ops.parse_orders(msgs, typed_time=True).collect()}
-    assert sorted(typed) == [1, 2, 3, 4] and typed[1].hour == 12
-    assert sorted(r.offset for r in ops.rejected_orders(msgs).collect()) == [4, 5, 7, 8]
+    assert sorted(typed) == [1, 2, 3, 4, 8] and typed[1].hour == 12
+    assert sorted(r.offset for r in ops.rejected_orders(msgs).collect()) == [4, 5, 8]
     totals = {r.client_id: r.total for r in ops.client_totals(ops.parse_orders(msgs)).collect()}
-    assert totals == {7: 45.0, 8: 45.0, 9: 3.5}
+    assert totals == {7: 45.0, 8: 45.0, 9: 4.5}
+
+
+def test_long_prices_count(spark):
+    """Made-up prices of more digits than an exact decimal holds."""
+    prices = {1: ["100000000000000000", "5"], 2: ["0.00000000001"], 3: ["-123456789012345678", ".5"], 4: ["1" + "0" * 60]}
+    rows = [(0, 10 * client + i, f"t,1,{client},A,1,{price},B") for client in prices for i, price in enumerate(prices[client])]
+    orders = ops.parse_orders(spark.createDataFrame(rows, "partition int, offset bigint, value string"))
+    totals = {r.client_id: r.total for r in ops.client_totals(orders).collect()}
+    assert totals == {1: 1e17 + 5, 2: 1e-11, 3: -123456789012345677.5, 4: 1e60}
 
 
 def test_stream_restart_equals_table(spark, tmp_path, sf001):
@@ -99,7 +110,7 @@ def test_pruned_top_clients_equal_full_ranking(spark):
     values = spark.createDataFrame(rows, "interval_end timestamp, client_id bigint, value int") \
         .groupBy("interval_end", "client_id").agg({"value": "sum"}) \
         .withColumnRenamed("sum(value)", "value").selectExpr(
-            "interval_end", "client_id", "CAST(value AS DECIMAL(38,10)) AS value")
+            "interval_end", "client_id", "CAST(value AS DECIMAL(38,10)) AS value", "0D AS far")
     full = ops.running_top_clients(ops.client_total_snapshots(values), 5)
     for block in (1, 3, 50):
         pruned = ops.running_top_clients_from_values(values, 5, block_intervals=block)
