@@ -44,11 +44,14 @@ def assign_label(df: DataFrame, labels: DataFrame, column: str, n: int, seed: in
 def clean_behavior(raw: DataFrame, counties: DataFrame, seed: int = 42, n_counties: int = 20) -> DataFrame:
     """Drop the geohash, cut the time to a date, number the rows 1..N and
     give each row a county drawn from the first ``n_counties`` county names."""
-    numbered = with_sequence(raw.select(*RAW_COLUMNS), "id")
-    labelled = assign_label(numbered, counties, "county", n_counties, seed, RAW_COLUMNS, "county")
-    return labelled.select(
-        "id", F.col("user_id").alias("uid"), "item_id", "behavior_type", "item_category",
-        visit_date(F.col("time")).alias("visit_date"), "county")
+    return with_county(with_sequence(raw.select(*RAW_COLUMNS), "id"), counties, seed, n_counties).select(*CLEAN_COLUMNS)
+
+
+def with_county(raw: DataFrame, counties: DataFrame, seed: int = 42, n_counties: int = 20) -> DataFrame:
+    """Clickstream rows with a date and a county, for reports that need no row numbers."""
+    labelled = assign_label(raw, counties, "county", n_counties, seed, RAW_COLUMNS, "county")
+    return (labelled.withColumn("visit_date", visit_date(F.col("time"))).withColumnRenamed("user_id", "uid")
+            .drop("time"))
 
 
 def views_by_county(behavior: DataFrame) -> DataFrame:
@@ -103,6 +106,20 @@ def purchases_by_county(behavior: DataFrame) -> DataFrame:
             .groupBy("county").agg(F.count(F.lit(1)).alias("purchases")))
 
 
+def category_conversion(raw: DataFrame) -> DataFrame:
+    """Per item category, how many of its viewers saved or carted an item of it
+    and how many bought one. Each user counts once per category."""
+    def did(*codes: int) -> F.Column:
+        return F.coalesce(F.max(F.col("behavior_type").isin(*codes)), F.lit(False))
+
+    users = (raw.groupBy("item_category", "user_id")
+             .agg(did(VIEW).alias("viewed"), did(FAVOURITE, CART).alias("interested"), did(PURCHASE).alias("bought"))
+             .filter("viewed"))
+    counts = users.groupBy("item_category").agg(F.count(F.lit(1)).alias("viewers"), F.count_if("interested").alias("interested"),
+                                                F.count_if("bought").alias("buyers"))
+    return counts.withColumn("rate", F.col("buyers") / F.col("viewers"))
+
+
 def county_map_points(counts: DataFrame, geo: DataFrame) -> DataFrame:
     """Purchases per county with coordinates and ``degree = 15 - n / 20``.
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.parsing import ACCESS_LOG_FIELDS, access_log_columns, access_log_ok
+from kestrel.functions.parsing import ACCESS_LOG_FIELDS, access_log_columns, access_log_ok, request_time
 from kestrel.operators.ranking import top_k
 
 LINE_KEYS = ["source_file", "line_no"]
@@ -83,6 +83,41 @@ def top_endpoints(logs: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "endpoint", "requests")
 
 
+def hourly_status_mix(logs: DataFrame) -> DataFrame:
+    """Requests and bytes per UTC hour of the request and class of status code;
+    the hour is null where date_time is no real time."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(request_time(F.col("date_time"))) / 3600) * 3600)
+    status = F.concat(F.floor(F.col("response_code") / 100).cast("string"), F.lit("xx"))
+    return (logs.groupBy(hour.alias("hour"), status.alias("status_class"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.sum(F.col("content_size").cast("decimal(28,0)")).alias("bytes")))
+
+
+def visitor_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits per address: requests with no pause of more than ``gap_seconds``.
+
+    Requests of one address within the same span of ``gap_seconds`` always
+    belong to one visit, so they are combined before the shuffle, and even the
+    busiest address sends one row per span and task into the ordering step.
+    Lines whose date_time is no real time are left out.
+    """
+    place = F.struct("time", *LINE_KEYS, "endpoint")
+    spans = (logs.withColumn("time", request_time(F.col("date_time"))).filter("time IS NOT NULL")
+             .groupBy("ip_address", F.floor(F.unix_seconds("time") / gap_seconds).alias("span"))
+             .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("requests"),
+                  F.sum(F.col("content_size").cast("decimal(28,0)")).alias("bytes")))
+    in_order = Window.partitionBy("ip_address").orderBy("span")
+    pause = F.unix_seconds("first.time") - F.unix_seconds(F.lag("last.time").over(in_order))
+    visits = (spans.withColumn("starts", F.coalesce(pause > gap_seconds, F.lit(True)).cast("int"))
+              .withColumn("visit", F.sum("starts").over(in_order))
+              .groupBy("ip_address", "visit")
+              .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"),
+                   F.sum("bytes").cast("decimal(38,0)").alias("bytes")))
+    return visits.select("ip_address", F.col("first.time").alias("visit_start"), F.col("last.time").alias("visit_end"),
+                         "requests", "bytes", F.col("first.endpoint").alias("entry_endpoint"),
+                         F.col("last.endpoint").alias("exit_endpoint"))
+
+
 def access_log_report(logs: DataFrame, more_than: int = 10, ips: int = 100,
                       endpoints: int = 10) -> DataFrame:
     """All four log reports as ``(report, item, value)`` rows."""

@@ -26,8 +26,24 @@ def favourite_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.activity_of_users_who(prepared_behavior(spark, data_dir))
 
 
+def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned clickstream without row numbers."""
+    raw = read_table(spark, data_dir, "user_behavior", ops.RAW_COLUMNS)
+    return ops.with_county(raw, read_table(spark, data_dir, "county_geo"))
+
+
+def _located_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.activity_of_users_who(_located(spark, data_dir))
+
+
 def views_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.views_by_county(prepared_behavior(spark, data_dir))
+    return ops.views_by_county(_located(spark, data_dir))
+
+
+def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers, interested viewers and buyers of each item category."""
+    return ops.category_conversion(read_table(spark, data_dir, "user_behavior",
+                                              ["user_id", "item_category", "behavior_type"]))
 
 
 def top_items_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +52,19 @@ def top_items_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def behavior_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.behavior_histogram(favourite_user_activity(spark, data_dir))
+    return ops.behavior_histogram(_located_favourites(spark, data_dir))
 
 
 def behavior_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.behavior_by_month(favourite_user_activity(spark, data_dir))
+    return ops.behavior_by_month(_located_favourites(spark, data_dir))
 
 
 def top_purchase_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.top_categories(favourite_user_activity(spark, data_dir))
+    return ops.top_categories(_located_favourites(spark, data_dir))
 
 
 def purchases_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.purchases_by_county(favourite_user_activity(spark, data_dir))
+    return ops.purchases_by_county(_located_favourites(spark, data_dir))
 
 
 def county_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +195,14 @@ SELECT uid, item_id, CAST(behavior_type AS VARCHAR) AS behavior_type, item_categ
 FROM ({FAVOURITE_USER_ACTIVITY_SQL})
 """
 
+CATEGORY_CONVERSION_SQL = """
+SELECT item_category, count(*) AS viewers, count(*) FILTER (WHERE interested) AS interested,
+       count(*) FILTER (WHERE bought) AS buyers, count(*) FILTER (WHERE bought) / count(*) AS rate
+FROM (SELECT item_category, user_id, bool_or(behavior_type IN (2, 3)) AS interested, bool_or(behavior_type = 4) AS bought
+      FROM user_behavior GROUP BY ALL HAVING bool_or(behavior_type = 1))
+GROUP BY item_category
+"""
+
 
 if __name__ == "__main__":
     main()

@@ -8,48 +8,67 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import weblogs as ops
+from kestrel.session import run_folder
 from kestrel.sources.tables import read_lines, read_table
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines, one row per (source_file, line_no)."""
-    return ops.distinct_lines(read_table(spark, data_dir, "access_lines",
-                                         ["source_file", "line_no", "value"]))
+    """Landed lines; copies of a line may repeat."""
+    return read_table(spark, data_dir, "access_lines", ["source_file", "line_no", "value"])
 
 
-def parsed_access_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Typed request records of every well-formed landed line."""
-    return ops.parse_access_logs(access_lines(spark, data_dir),
-                                 on_error="fail" if strict else "drop")
+def parsed_access_lines(spark: SparkSession, data_dir: str, strict: bool = False,
+                        fields: tuple[str, ...] = tuple(ops.ACCESS_LOG_FIELDS)) -> DataFrame:
+    """Typed request records of every well-formed landed line.
+
+    Copies go after parsing, so that only positions and the wanted ``fields``
+    are exchanged, never the raw lines.
+    """
+    parsed = ops.parse_access_logs(access_lines(spark, data_dir), on_error="fail" if strict else "drop")
+    return parsed.select(*ops.LINE_KEYS, *fields).distinct()
 
 
 def access_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed landed lines: source_file, line_no, value."""
-    return ops.quarantine_access_logs(access_lines(spark, data_dir))
+    return ops.quarantine_access_logs(access_lines(spark, data_dir)).distinct()
 
 
 def content_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.content_size_stats(parsed_access_lines(spark, data_dir))
+    return ops.content_size_stats(parsed_access_lines(spark, data_dir, fields=("content_size",)))
 
 
 def response_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.response_code_counts(parsed_access_lines(spark, data_dir))
+    return ops.response_code_counts(parsed_access_lines(spark, data_dir, fields=("response_code",)))
 
 
 def frequent_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.frequent_ips(parsed_access_lines(spark, data_dir))
+    return ops.frequent_ips(parsed_access_lines(spark, data_dir, fields=("ip_address",)))
 
 
 def least_busy_frequent_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.least_busy_frequent_ips(parsed_access_lines(spark, data_dir))
+    return ops.least_busy_frequent_ips(parsed_access_lines(spark, data_dir, fields=("ip_address",)))
 
 
 def top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.top_endpoints(parsed_access_lines(spark, data_dir))
+    return ops.top_endpoints(parsed_access_lines(spark, data_dir, fields=("endpoint",)))
 
 
 def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.access_log_report(parsed_access_lines(spark, data_dir))
+    wanted = ("content_size", "response_code", "ip_address", "endpoint")
+    return ops.access_log_report(parsed_access_lines(spark, data_dir, fields=wanted))
+
+
+def hourly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load per hour and status class."""
+    wanted = ("date_time", "response_code", "content_size")
+    return ops.hourly_status_mix(parsed_access_lines(spark, data_dir, fields=wanted))
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per client address; malformed lines are stored as a quarantine table."""
+    access_line_quarantine(spark, data_dir).write.parquet(run_folder(spark, "visitor_sessions_quarantine"))
+    wanted = ("ip_address", "date_time", "endpoint", "content_size")
+    return ops.visitor_sessions(parsed_access_lines(spark, data_dir, fields=wanted))
 
 
 def run_access_log_report(spark: SparkSession, inputs: list[str], output: str,
@@ -186,6 +205,31 @@ UNION ALL SELECT window_start, window_end, 'top_endpoint', endpoint, requests FR
 
 LAND_ACCESS_LOGS_SQL = "SELECT value FROM (SELECT DISTINCT source_file, line_no, value FROM access_lines)"
 
+_TIMED_ROWS = f"""
+SELECT *, CASE WHEN regexp_full_match(date_time, '../(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/....:([01].|2[0-3]):[0-5].:[0-5]. .((0.|1[0-7])[0-5].|1800)')
+    THEN to_timestamp(epoch(try_strptime(date_time[:20], '%d/%b/%Y:%H:%M:%S'))
+         - (date_time[22] || '1')::INT * (date_time[23:24]::INT * 3600 + date_time[25:26]::INT * 60)) END AS time
+FROM ({PARSED_ACCESS_LINES_SQL})
+"""
+
+HOURLY_STATUS_MIX_SQL = f"""
+SELECT to_timestamp(floor(epoch(time) / 3600) * 3600) AS hour, (response_code // 100) || 'xx' AS status_class,
+       count(*) AS requests, CAST(sum(content_size) AS DECIMAL(38,0)) AS bytes
+FROM ({_TIMED_ROWS}) GROUP BY ALL
+"""
+
+VISITOR_SESSIONS_SQL = f"""
+SELECT ip_address, min(time) AS visit_start, max(time) AS visit_end, count(*) AS requests,
+       CAST(sum(content_size) AS DECIMAL(38,0)) AS bytes,
+       first(endpoint ORDER BY time, source_file, line_no) AS entry_endpoint,
+       last(endpoint ORDER BY time, source_file, line_no) AS exit_endpoint
+FROM (SELECT *, count(*) FILTER (WHERE pause > 1800 OR pause IS NULL)
+                OVER (PARTITION BY ip_address ORDER BY time, source_file, line_no ROWS UNBOUNDED PRECEDING) AS visit
+      FROM (SELECT *, epoch(time) - lag(epoch(time)) OVER (PARTITION BY ip_address ORDER BY time, source_file, line_no) AS pause
+            FROM ({_TIMED_ROWS}) WHERE time IS NOT NULL))
+GROUP BY ip_address, visit
+"""
+
 
 if __name__ == "__main__":
     main()

@@ -16,6 +16,7 @@ CASES = [
     (plans.top_purchase_categories, plans.TOP_PURCHASE_CATEGORIES_SQL),
     (plans.purchases_by_county, plans.PURCHASES_BY_COUNTY_SQL),
     (plans.county_map_points, plans.COUNTY_MAP_POINTS_SQL),
+    (plans.category_conversion, plans.CATEGORY_CONVERSION_SQL),
 ]
 
 
@@ -75,3 +76,10 @@ def test_preparation_app_round_trip(spark, tmp_path, sf001):
         "FROM user_behavior)", "FROM user_behavior)")).fetchall())
     scan = plans.run_views_by_county(spark, "behavior_rt", "scan_rt")
     assert_same(scan, duck(sf001).execute(plans.VIEWS_BY_COUNTY_SQL).fetchall())
+
+
+def test_reports_scan_the_clickstream_at_most_twice(spark, sf0001):
+    for report, scans in ((plans.views_by_county, 1), (plans.behavior_histogram, 2), (plans.behavior_by_month, 2),
+                          (plans.top_purchase_categories, 2), (plans.purchases_by_county, 2)):
+        plan = report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert sum("FileScan" in line and "behavior_type" in line for line in plan.splitlines()) <= scans

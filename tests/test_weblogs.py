@@ -2,6 +2,7 @@
 
 import pytest
 
+from kestrel.functions.parsing import request_time
 from kestrel.operators import weblogs as ops
 from kestrel.plans import weblogs as plans
 from tests.conftest import assert_same, duck
@@ -15,6 +16,8 @@ CASES = [
     (plans.least_busy_frequent_ips, plans.LEAST_BUSY_FREQUENT_IPS_SQL),
     (plans.top_endpoints, plans.TOP_ENDPOINTS_SQL),
     (plans.access_log_report, plans.ACCESS_LOG_REPORT_SQL),
+    (plans.hourly_status_mix, plans.HOURLY_STATUS_MIX_SQL),
+    (plans.visitor_sessions, plans.VISITOR_SESSIONS_SQL),
 ]
 
 
@@ -92,3 +95,20 @@ def test_report_app_reads_text_files(spark, tmp_path):
 def test_scan_prunes_columns(spark, sf001):
     plan = plans.top_endpoints(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "received_at" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_request_times(spark):
+    """Made-up times: real ones become UTC, others null."""
+    times = {"10/Oct/2000:13:55:36 -0730": "2000-10-10 21:25:36", "01/Jan/2024:00:10:00 +0100": "2023-12-31 23:10:00",
+             "30/Feb/2024:00:00:00 +0000": None, "01/jan/2024:00:00:00 +0000": None, "01/Jan/2024:24:00:00 +0000": None,
+             "01/Jan/2024:00:00:00 +1801": None, "01/Jan/2024:00:00:00 +0160": None}
+    df = spark.createDataFrame(list(times.items()), "date_time string, want string")
+    got = df.select("want", request_time(df.date_time).cast("string").alias("got")).collect()
+    assert [r.got for r in got] == [r.want for r in got]
+
+
+def test_reports_exchange_no_raw_lines(spark, sf0001):
+    for report in (plans.response_code_counts, plans.top_endpoints, plans.frequent_ips, plans.content_size_stats):
+        plan = report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" not in plan
+        assert not any("hashpartitioning" in line and "value#" in line for line in plan.splitlines())
