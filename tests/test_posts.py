@@ -112,3 +112,22 @@ def test_collect_stops_after_interval_passing_limit(spark, tmp_path, sf001):
     n = got.count()
     assert n > 500
     assert got.agg(F.max("created_at")).first()[0] is not None
+
+
+def test_collecting_stops_after_the_limit(spark, tmp_path):
+    """Made-up posts, one file per batch: the interval that passes the limit
+    is spread over two files and kept whole; a restart adds nothing."""
+    from kestrel import schemas
+    from kestrel.sources.streams import stream_parquet
+    from kestrel.streaming.posts import collect_until_from, read_archive
+    folder = str(tmp_path / "posts")
+    for n, seconds in enumerate([[0, 1], [10, 11], [12, 20], [30], [40], [50]]):
+        rows = spark.createDataFrame([(100 * n + k, s) for k, s in enumerate(seconds)], "id bigint, s int").selectExpr(
+            "id", "timestamp_seconds(s) AS created_at", "'en' AS lang", "'made up' AS text",
+            "named_struct('name', 'a', 'screen_name', 'b', 'lang', 'en', 'followers_count', 1L) AS user")
+        rows.coalesce(1).write.mode("append").parquet(folder)
+    for _ in range(2):
+        stream = stream_parquet(spark, folder, schemas.POST, max_files_per_trigger=1)
+        got = collect_until_from(spark, stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), limit=3)
+        assert sorted(r.id for r in got.collect()) == [0, 1, 100, 101, 200]
+    assert read_archive(spark, str(tmp_path / "out")).count() == 5
