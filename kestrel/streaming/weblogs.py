@@ -16,13 +16,14 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators import weblogs as ops
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.operators.text import pane_start
 from kestrel.session import run_folder
-from kestrel.sources.streams import stream_table
-from kestrel.streaming.runner import PartialAggregates, run_partials, run_to_end, start
+from kestrel.sources.streams import stream_files, stream_table
+from kestrel.streaming.runner import ChangeLog, PartialAggregates, run_partials, run_to_end, start
 
 LENGTH, SLIDE = 30, 10
 
@@ -179,24 +180,38 @@ def land_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_lines_from(spark, _lines(spark, data_dir), f"{folder}/landed", f"{folder}/checkpoint")
 
 
+def report_arriving_logs(spark: SparkSession, source: str, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream over log files landing in ``source``. Each micro-batch
+    adds its partial counts under ``<root>/parts`` and writes the report of the
+    last 30 seconds to ``<root>/report/batch_id=<n>``."""
+    lines = stream_files(spark, source).select(F.col("_metadata.file_path").alias("source_file"),
+                                               F.current_timestamp().alias("received_at"), "value")
+    sink, reports = PartialAggregates(f"{root}/parts", PARTS), ChangeLog(f"{root}/report")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        numbered = batch.withColumn("line_no", F.monotonically_increasing_id())
+        sink(numbered, batch_id)
+        pane = batch.agg(F.max(pane_start("received_at", SLIDE))).first()[0]
+        if pane is None:
+            return
+        first = pane - (LENGTH - SLIDE)
+        recent = {name: sink.read(batch.sparkSession, name, PARTS[name](numbered)).filter(F.col("pane") >= first)
+                  for name in PARTS if name != "quarantine"}
+        reports(window_report(recent).filter(F.col("window_start") == F.timestamp_seconds(F.lit(first))), batch_id)
+
+    return start(lines, f"{root}/checkpoint", report, "append", trigger=trigger)
+
+
 def main(argv: list[str] | None = None) -> None:
-    """Long-lived windowed log report over log files landing in a folder:
-    one stream, every report part written per micro-batch."""
+    """Long-lived windowed log report over log files landing in a folder."""
     from kestrel.session import build_session
-    from kestrel.sources.streams import stream_files
     parser = argparse.ArgumentParser(description="Windowed access-log report")
     parser.add_argument("--source", required=True, help="folder where log files land")
     parser.add_argument("--checkpoint", required=True, help="checkpoint and output folder")
     parser.add_argument("--every", default="10 seconds")
     args = parser.parse_args(argv)
-    spark = build_session("access-log-window-report")
-    raw = stream_files(spark, args.source)
-    lines = raw.select(F.col("_metadata.file_path").alias("source_file"),
-                       F.monotonically_increasing_id().alias("line_no"),
-                       F.current_timestamp().alias("received_at"), "value")
-    sink = PartialAggregates(f"{args.checkpoint}/parts", PARTS)
-    start(lines, f"{args.checkpoint}/checkpoint", sink, "append",
-          trigger={"processingTime": args.every}).awaitTermination()
+    report_arriving_logs(build_session("access-log-window-report"), args.source, args.checkpoint.rstrip("/"),
+                         {"processingTime": args.every}).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -39,3 +39,18 @@ def test_landing_restart_neither_loses_nor_repeats(spark, tmp_path, odd):
         if i in (0, 2, len(files) - 1):
             got = streams.land_lines_from(spark, stream_parquet(spark, str(live), lines.schema), dest, ck)
     assert_same(got, duck(odd).execute(plans.LAND_ACCESS_LOGS_SQL).fetchall())
+
+
+def test_arriving_logs_are_reported(spark, tmp_path):
+    """Made-up log lines in a landing folder, one of them malformed."""
+    from kestrel.streaming.weblogs import report_arriving_logs
+    line = '10.0.0.1 - - [10/Oct/2000:13:55:36 -0700] "GET /a HTTP/1.0" 200 {}'
+    source = tmp_path / "logs"
+    source.mkdir()
+    (source / "a.log").write_text("\n".join([line.format(10), line.format(20), "bad"]) + "\n")
+    report_arriving_logs(spark, str(source), str(tmp_path / "out")).awaitTermination()
+    rows = spark.read.parquet(str(tmp_path / "out" / "report"))
+    got = {(r.report, r.item): r.value for r in rows.collect()}
+    assert got == {("content_size", "avg"): 15, ("content_size", "min"): 10, ("content_size", "max"): 20,
+                   ("response_code", "200"): 2, ("top_endpoint", "/a"): 2}
+    assert [r.value for r in spark.read.parquet(str(tmp_path / "out" / "parts" / "quarantine")).collect()] == ["bad"]
