@@ -47,9 +47,11 @@ def run_customer_sync(spark: SparkSession, customers_path: str, shopping_path: s
     shopping = read_keyed(spark, shopping_path,
                           ["cust_id", "shopping_date", "shopping_id", "item", "price"])
     joined = ops.customer_purchases(customers, shopping)
-    write_keyed(joined.drop("item"), target, PURCHASE_KEY)
+    # A customer's purchases share a bucket, spread over several files.
+    layout = {"files_per_bucket": 4, "bucket_by": ["cust_id"]}
+    write_keyed(joined.drop("item"), target, PURCHASE_KEY, **layout)
     discounted = ops.discount_purchases(read_keyed(spark, target), cust_id, factor)
-    upsert_keyed(spark, target, discounted.select("cust_id", "shopping_id", "price"), PURCHASE_KEY)
+    upsert_keyed(spark, target, discounted.select("cust_id", "shopping_id", "price"), PURCHASE_KEY, **layout)
     return read_keyed(spark, target)
 
 

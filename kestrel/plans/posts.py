@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from kestrel.operators import clustering
 from kestrel.operators import posts as ops
 from kestrel.session import run_folder
+from kestrel.sources.streams import stream_table
 from kestrel.sources.tables import read_table
-from kestrel.streaming.posts import read_archive
+from kestrel.streaming.posts import archive_from, read_archive
 
 K, DIM, SEED = 20, 128, clustering.SEED
 
@@ -86,6 +87,7 @@ def fitted_hashed_model(spark: SparkSession, data_dir: str, k: int = K, dim: int
 
 def fit_post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     model, features = fitted_hashed_model(spark, data_dir)
+    clustering.record_training(spark, run_folder(spark, "fit_post_clusters"), "hashed", model)
     return clustering.cluster_summary(spark, model, features)
 
 
@@ -122,16 +124,22 @@ def search_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_model(spark: SparkSession, all_posts: DataFrame, model_path: str,
-                ks=(10, 20, 40, 50), dims=(64, 128, 256)) -> DataFrame:
+                ks=(10, 20, 40, 50), dims=(64, 128, 256), lang: str = "ja") -> DataFrame:
     """Search the grid, refit the cheapest setting as one pipeline (features
-    and k-means together) and save it at ``model_path``. Returns the grid
-    with the chosen row marked."""
+    and k-means together) and save it at ``model_path``, with its training
+    cost and the cluster holding most ``lang`` posts. Returns the grid with
+    the chosen row marked, and that cluster as ``target`` (null if no post has
+    the language)."""
     grid = clustering.search_clusterings(spark, ops.tokenize(all_posts), ks, dims).cache()
     best = grid.orderBy(F.col("cost").asc(), F.col("k").asc(), F.col("dim").asc()).first()
     model = clustering.fit_pipeline(all_posts, best.kind, best.dim, best.k)
     clustering.save_model(model, model_path)
+    found = clustering.cluster_for_language(clustering.score(model, all_posts), lang).first()
+    target = found.prediction if found else None
+    clustering.record_training(spark, model_path, best.kind, model.stages[-1], lang, target)
     chosen = (F.col("k") == best.k) & (F.col("dim") == best.dim)
-    return grid.withColumn("chosen", chosen).withColumn("model_path", F.lit(model_path))
+    return (grid.withColumn("chosen", chosen).withColumn("target", F.lit(target).cast("int"))
+            .withColumn("model_path", F.lit(model_path)))
 
 
 def train_post_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +147,33 @@ def train_post_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_model(spark, posts(spark, data_dir), path)
 
 
+def prepare_live_filter(spark: SparkSession, archive_root: str, folder: str, lang: str = "ja",
+                        ks=(10, 20, 40, 50), dims=(64, 128, 256)) -> DataFrame:
+    """From archived posts to a live filter: write their language report, train
+    and save the cluster model, and report its clusters with the one to pass.
+
+    ``folder`` receives ``language_report`` and ``model``. Returns one row per
+    cluster that holds a post: kind, k, dim, cluster, posts, lang_posts and
+    target."""
+    archived = ops.distinct_posts(read_archive(spark, archive_root))
+    language_report(archived).write.parquet(f"{folder}/language_report")
+    train_model(spark, archived, f"{folder}/model", ks, dims, lang)
+    scored = clustering.score(clustering.load_model(f"{folder}/model"), archived)
+    clusters = scored.groupBy(F.col("prediction").alias("cluster")).agg(
+        F.count(F.lit(1)).alias("posts"), F.count(F.when(F.col("lang") == lang, 1)).alias("lang_posts"))
+    training = clustering.training_record(spark, f"{folder}/model").first()
+    return clusters.select(
+        F.lit(training.kind).alias("kind"), F.lit(training.k).alias("k"), F.lit(training.dim).alias("dim"),
+        "cluster", "posts", "lang_posts", F.col("cluster").eqNullSafe(F.lit(training.target)).alias("target"))
+
+
+def build_live_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the post stream, then prepare a live filter from the archive."""
+    folder = run_folder(spark, "build_live_filter")
+    archive_from(spark, stream_table(spark, data_dir, "posts"), f"{folder}/archive", f"{folder}/checkpoint")
+    return prepare_live_filter(spark, f"{folder}/archive", folder)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Train and save the post cluster model")
     parser.add_argument("--posts", required=True, help="archived JSON root")

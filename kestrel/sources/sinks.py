@@ -93,12 +93,13 @@ def _bucketed_write(df: DataFrame, path: str, keys: Sequence[str], buckets: int,
 
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = 64,
-                files_per_bucket: int = 1) -> None:
+                files_per_bucket: int = 1, bucket_by: Sequence[str] | None = None) -> None:
     """Write ``df`` as a keyed table at ``path``, replacing what was there;
     one row per key. Choose ``buckets`` so a bucket is a comfortable unit to
     rewrite, and ``files_per_bucket`` so a bucket's file stays small enough
-    for one task."""
-    deduped = df.dropDuplicates(list(keys)).withColumn(BUCKET, key_bucket(keys, buckets))
+    for one task. ``bucket_by`` names the key columns that decide the bucket
+    (default: all), so that updates of one customer, say, touch one bucket."""
+    deduped = df.dropDuplicates(list(keys)).withColumn(BUCKET, key_bucket(bucket_by or keys, buckets))
     _bucketed_write(deduped, path, keys, buckets, files_per_bucket, dynamic=False)
 
 
@@ -147,19 +148,23 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def upsert_keyed(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                 buckets: int = 64, files_per_bucket: int = 1) -> None:
+                 buckets: int = 64, files_per_bucket: int = 1, bucket_by: Sequence[str] | None = None) -> None:
     """Upsert ``updates`` into the keyed table at ``path`` (see :func:`upsert`).
+    The last three arguments must be those the table was written with.
 
-    Only the buckets holding an updated key are read, merged and rewritten.
-    The merged rows are checkpointed to the shared checkpoint folder before
-    the write, because a job may not overwrite files it is still reading.
+    Only the buckets holding an updated key are read, merged and rewritten;
+    the driver receives their numbers, at most ``buckets`` of them. The merged
+    rows are checkpointed to the shared checkpoint folder before the write,
+    because a job may not overwrite files it is still reading.
     """
     from kestrel.session import checkpoint_root
 
     checkpoint_root(spark)
-    tagged = updates.withColumn(BUCKET, key_bucket(keys, buckets))
-    touched = tagged.select(BUCKET).distinct()
-    current = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
+    tagged = updates.withColumn(BUCKET, key_bucket(bucket_by or keys, buckets))
+    touched = [row[0] for row in tagged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
     merged = upsert(current, tagged, keys).checkpoint()
     _bucketed_write(merged, path, keys, buckets, files_per_bucket, dynamic=True)
 

@@ -71,6 +71,31 @@ def test_search_and_train_small_grid(spark, tmp_path, sf0001):
         assert r.kind == ("hashed" if r.hashed_cost <= r.embedded_cost else "embedded")
     loaded = clustering.load_model(str(tmp_path / "model"))
     assert clustering.score(loaded, posts).count() == posts.count()
+    best, saved = next(r for r in rows if r.chosen), clustering.training_record(spark, str(tmp_path / "model")).first()
+    assert (saved.kind, saved.k, saved.dim, saved.target) == (best.kind, best.k, best.dim, best.target)
+    assert saved.training_cost > 0
+
+
+def test_embedded_refit_trains_as_the_search_does(spark, sf0001):
+    posts = plans.posts(spark, sf0001)
+    stages = clustering.fit_pipeline(posts, "embedded", 16, 2).stages
+    _, searched = clustering.embedded_features(plans.tokenize_posts(spark, sf0001), 16)
+    refitted = next(s for s in stages if hasattr(s, "getVectors"))
+    for name in ("numPartitions", "seed", "maxIter", "minCount", "vectorSize", "inputCol"):
+        assert refitted.getOrDefault(name) == searched.getOrDefault(name)
+    assert refitted.getVectors().count() == searched.getVectors().count()
+
+
+def test_live_filter_from_collected_posts(spark, tmp_path, sf0001):
+    """Archive, report, train and pick the cluster, each from what the step before wrote."""
+    posts = plans.posts(spark, sf0001)
+    streams.archive_from(spark, streams._posts(spark, sf0001), str(tmp_path / "archive"), str(tmp_path / "ck"))
+    rows = plans.prepare_live_filter(spark, str(tmp_path / "archive"), str(tmp_path), "en", ks=(3,), dims=(16,)).collect()
+    assert sum(r.posts for r in rows) == posts.count()
+    assert sum(r.lang_posts for r in rows) == posts.filter("user.lang = 'en'").count()
+    best = min(rows, key=lambda r: (-r.lang_posts, r.cluster))
+    assert [r.cluster for r in rows if r.target] == [best.cluster]
+    assert spark.read.parquet(str(tmp_path / "language_report")).count() > 0
 
 
 def test_stream_scoring_equals_batch(spark, tmp_path, sf001):

@@ -45,6 +45,20 @@ def test_keyed_upsert_touches_only_updated_keys(spark, tmp_path):
     assert read_keyed(spark, path).count() == 101
 
 
+def test_one_customers_update_rewrites_one_bucket(spark, tmp_path):
+    path, keys = tmp_path / "purchases", ["cust_id", "shopping_id"]
+    rows = [(str(c), str(s), 1.0) for c in range(40) for s in range(5)]
+    layout = {"buckets": 8, "files_per_bucket": 2, "bucket_by": ["cust_id"]}
+    schema = "cust_id string, shopping_id string, price double"
+    write_keyed(spark.createDataFrame(rows, schema), str(path), keys, **layout)
+    before = {f for f in path.rglob("*.parquet")}
+    updates = spark.createDataFrame([("7", str(s), 0.5) for s in range(5)], schema)
+    upsert_keyed(spark, str(path), updates, keys, **layout)
+    assert len({f.parent for f in path.rglob("*.parquet") if f not in before}) == 1
+    prices = {(r.cust_id, r.shopping_id): r.price for r in read_keyed(spark, str(path)).collect()}
+    assert len(prices) == 200 and {k[0] for k, price in prices.items() if price == 0.5} == {"7"}
+
+
 def test_counters_are_not_idempotent(spark, tmp_path, sf001):
     path = str(tmp_path / "counters")
     write_keyed(spark.read.parquet(f"{sf001}/counters.parquet"), path, ["key"])
