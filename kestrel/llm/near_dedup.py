@@ -2,7 +2,9 @@
 
 Each tree sorts all documents by their signature, read from another place in
 it. Documents that are alike share a prefix in some tree, so they stand close
-together there. Pairs found that way are confirmed on their full shingle sets.
+together there. Pairs found that way are confirmed on their full shingle sets. Where
+many documents stand close together, because they share a template or a long
+passage, their rarest shingles tell which of them can be alike.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
 from kestrel.llm.ordering import written
-from kestrel.llm.words import Words, mixed
+from kestrel.llm.words import Words, mixed, squeezed, unsqueezed
 
 SHINGLE = 5
 # Documents that share LEVELS signature values at the head of a tree form a
@@ -28,6 +30,10 @@ SIGNATURE = TREES * LEVELS
 SMALL_REGION = 12
 # Rows of a larger region taken together.
 REGION_PART = 4096
+# Marks the documents of regions that weren't compared whole.
+CROWDED = b""
+# Shingles are counted by this many leading bits of their hash, in slices.
+COUNT_BITS, SLICE_BITS = 22, 16
 # Signatures that agree less aren't worth confirming: at similarity 0.75 it
 # happens about once in 20,000 pairs.
 LEAST_AGREEMENT = 0.5
@@ -98,7 +104,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     document is paired with the next ones in order, which share the longest
     prefix with it, and with the region's central document, the one most like
     the typical signature. A pair (x, x) names the central document of a
-    region that other tasks may hold a part of.
+    region that other tasks may hold a part of, or, with the region
+    ``CROWDED``, a document whose region wasn't compared whole.
     """
     def pairs(ids: np.ndarray, values: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
         agreement = np.concatenate([(values[a[k:k + 50_000]] == values[b[k:k + 50_000]]).mean(axis=1)
@@ -137,6 +144,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hub = ids[starts[k] + centre(values[starts[k]:starts[k] + sizes[k]])]
             name = bytes([head[starts[k], 0]]) + values[starts[k], :LEVELS].tobytes()
             yield batch_of(np.array([hub]), np.array([hub]), np.array([1.0]), name)
+        partly = sizes > SMALL_REGION
+        if edge:
+            partly[[0, -1]] = True
+        crowded = ids[partly[region]]
+        yield batch_of(crowded, crowded, np.ones(len(crowded)), CROWDED)
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -148,18 +160,95 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(pa.Table.from_batches(held), True)
 
 
-def candidate_pairs(signatures: DataFrame) -> DataFrame:
-    """Pairs a < b of doc_ids that are likely alike, with their agreement."""
+def candidate_pairs(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs a < b of doc_ids that are likely alike, with their agreement, and
+    the doc_ids that may have more partners in their region."""
     trees = signatures.mapInArrow(_grow_trees, "tree int, turned binary, doc_id long")
     found = written(trees.repartitionByRange("tree", "turned").sortWithinPartitions("tree", "turned")
                     .mapInArrow(_neighbours, "a long, b long, agreement double, region binary"), "near-candidates")
     # Parts of one region in different tasks meet through their central documents.
-    hubs = found.filter("region IS NOT NULL").select("region", "a").distinct()
+    hubs = found.filter(F.col("region") != F.lit(CROWDED)).select("region", "a").distinct()
     first = hubs.groupBy("region").agg(F.min("a").alias("first"))
     between = (hubs.join(first, "region").filter("a != first")
                .select(F.col("first").alias("a"), F.col("a").alias("b"), F.lit(LEAST_AGREEMENT).alias("agreement")))
-    return (found.filter("region IS NULL").select("a", "b", "agreement").unionAll(between)
-            .groupBy("a", "b").agg(F.max("agreement").alias("agreement")))
+    pairs = (found.filter("region IS NULL").select("a", "b", "agreement").unionAll(between)
+             .groupBy("a", "b").agg(F.max("agreement").alias("agreement")))
+    return pairs, found.filter(F.col("region") == F.lit(CROWDED)).select(F.col("a").alias("doc_id")).distinct()
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int32)
+    for batch in _parts(batches):
+        hashes, _ = shingle_sets(batch["text"])
+        counts += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts)).astype(np.int32)
+    slices = counts.reshape(-1, 1 << SLICE_BITS)
+    some = np.flatnonzero(slices.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array([squeezed(slices[k]) for k in some], pa.binary())],
+                                     names=["slice", "counts"])
+
+
+def _add_counts(rows: pa.Table) -> pa.Table:
+    total = np.zeros(1 << SLICE_BITS, dtype=np.int32)
+    for counts in rows["counts"]:
+        total += unsqueezed(counts.as_py(), len(total), np.int32)
+    return pa.table({"slice": rows["slice"][:1], "counts": pa.array([squeezed(total)], pa.binary())})
+
+
+def _rarest_shingles(counts: np.ndarray, least_percent: int):
+    """The shingles of each text that come first if rare ones lead, as far as
+    a text that is alike must share one of them. ``place`` counts from 0;
+    ``leads`` tells those that a text as long or longer must share one of."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            hashes, bounds = shingle_sets(batch["text"])
+            doc = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            size = np.diff(bounds)[doc]
+            held = counts[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+            order = np.lexsort((hashes, held, doc))
+            place = np.arange(len(doc)) - bounds[doc]
+            first = (100 * (size - place) >= least_percent * size) & (held[order] > 1)
+            hashes, doc, size, place = hashes[order][first], doc[first], size[first], place[first]
+            leads = (100 + least_percent) * (size - place) >= 2 * least_percent * size
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), batch["doc_id"].take(pa.array(doc)), batch["component"].take(pa.array(doc)),
+                 pa.array(size.astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(leads)],
+                names=["shingle", "doc_id", "component", "size", "place", "leads"])
+    return run
+
+
+def pairs_between_groups(texts: DataFrame, least_percent: int) -> DataFrame:
+    """Every pair a < b of ``texts`` (doc_id, component, text) in different
+    components that can be alike, and few others.
+
+    Shingles are put in one order for all texts, rare ones first. From the
+    place of the first shingle that two texts share follows how many they can
+    share at most. In the list of texts that hold a shingle, the largest
+    component isn't compared with itself, so that a list may be long.
+    """
+    counted = (texts.select("text").mapInArrow(_count_shingles, "slice int, counts binary")
+               .groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary").collect())
+    counts = np.zeros((1 << COUNT_BITS - SLICE_BITS, 1 << SLICE_BITS), dtype=np.int32)
+    for row in counted:
+        counts[row["slice"]] = unsqueezed(row["counts"], 1 << SLICE_BITS, np.int32)
+    rows = written(texts.select("doc_id", "component", "text").mapInArrow(
+        _rarest_shingles(counts.reshape(-1), least_percent),
+        "shingle long, doc_id long, component long, size int, place int, leads boolean"), "near-shingles")
+    largest = (rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.max("leads").alias("leads"))
+               .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("components"),
+                                       F.max("leads").alias("leads"))
+               .filter("components > 1 AND leads").select("shingle", F.col("most.component").alias("largest")))
+    rows = written(rows.join(largest, "shingle").withColumn("apart", F.col("component") != F.col("largest"))
+                   .drop("largest"), "near-shingles")
+
+    def meet(short: DataFrame, long: DataFrame) -> DataFrame:
+        x, y = short.filter("leads").alias("x"), long.alias("y")
+        can = (F.expr("x.shingle = y.shingle AND x.component != y.component")
+               & F.expr("x.size < y.size OR (x.size = y.size AND x.doc_id < y.doc_id)")
+               & (F.expr("least(x.size - x.place, y.size - y.place)") * (100 + least_percent)
+                  >= F.expr("x.size + y.size") * least_percent))
+        return x.join(y, can).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+
+    return meet(rows.filter("apart"), rows).unionAll(meet(rows.filter("NOT apart"), rows.filter("apart"))).distinct()
 
 
 def _confirmed(least_percent: int):
@@ -190,8 +279,9 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     null component_id, and is kept; rows that repeat a doc_id share its group.
 
     Documents of equal sets are compared once. Candidates are confirmed on
-    full texts in two passes: first each document with its likeliest partner,
-    then all candidates between groups that are still apart.
+    full texts in three passes: first each document with its likeliest partner,
+    then all candidates between groups that are still apart, then what crowded
+    regions may hold besides.
     """
     sets = written(docs.select("doc_id", "text").mapInArrow(
         _signatures, "doc_id long, n_shingles long, digest long, signature binary"), "near-signatures")
@@ -199,9 +289,10 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
                .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
                .select("digest", "n_shingles", "first.*"))
     classes = written(classes, "near-classes")
-    pairs = written(candidate_pairs(classes), "near-pairs")
+    pairs, crowded = candidate_pairs(classes)
+    pairs = written(pairs, "near-pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionAll(crowded).distinct()
     texts = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
                     .groupBy("doc_id").agg(F.max("text").alias("text")), "near-texts")
 
@@ -224,7 +315,11 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     apart = (pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
              .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
     apart = apart.join(links, ["a", "b"], "left_anti")
-    groups = components(links.unionAll(confirm(apart)))
+    links = links.unionAll(confirm(apart))
+    groups = components(links)
+    held = (texts.join(crowded, "doc_id", "left_semi").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+    groups = components(links.unionAll(confirm(written(pairs_between_groups(held, least_percent), "near-pairs"))))
 
     same = sets.join(classes.select("digest", "n_shingles", F.col("doc_id").alias("id")), ["digest", "n_shingles"], "left")
     found = same.join(groups, "id", "left")

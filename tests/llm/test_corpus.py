@@ -62,6 +62,22 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    rng = random.Random(11)
+    template = [f"t{k}" for k in range(400)]
+    texts = []
+    for i in range(1500):
+        own = [f"p{i}w{k}" for k in range(100)]
+        texts.append(template + own)
+        # A partner with part of the page's own words: similarity just over 0.75.
+        texts.append(template + own[:30] + [f"q{i}w{k}" for k in range(70)])
+    order = rng.sample(range(len(texts)), len(texts))
+    rows = [(order[i], " ".join(t)) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(frame).collect()}
+    assert got == {order[i]: min(order[i - i % 2], order[i - i % 2 + 1]) for i in range(len(texts))}
+
+
 def test_shingles_of_a_slice_are_those_of_its_rows():
     import pyarrow as pa
     column = pa.array(made_up_texts())
