@@ -64,9 +64,9 @@ def judge_documents(docs: DataFrame, most_documents: int = 100, least_left: floa
     compared by hash after normalising. A line that more than
     ``most_documents`` distinct documents of one source hold is removed from
     all of them; a document that keeps less than ``least_left`` of its visible
-    text is rejected. Copies of a document, also lightly edited ones, count as
-    one, so that a document isn't rejected for having been copied: documents
-    with the same smallest line hash are taken as copies.
+    text is rejected. Documents whose visible lines are all equal after
+    normalising count as one, so that a document isn't rejected for having
+    been copied; an edited copy counts as a document of its own.
 
     Returns doc_id, text_hash, the statistics, base_failed, removed_lines
     (numbers, from 0, of the lines to drop) and kept. A null source is a
@@ -81,7 +81,7 @@ def judge_documents(docs: DataFrame, most_documents: int = 100, least_left: floa
     rows = written(rows.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_hash"),
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines",
-        F.array_min(F.transform("lines", lambda x: x["line"])).alias("original")), "line-quality")
+        F.xxhash64(F.transform("lines", lambda x: x["line"])).alias("original")), "line-quality")
 
     held = rows.select("row", "source", "original", F.inline("lines"))
     common = (held.groupBy("source", "line", "original").agg(F.lit(1).alias("one"))

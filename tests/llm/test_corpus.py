@@ -165,6 +165,17 @@ def test_quality_statistics(docs, empty):
     assert line_quality.judge_documents(empty).count() == 0
 
 
+def test_lines_count_once_per_distinct_document(spark):
+    rng = random.Random(2)
+    stock = [f"stock{a} line{a} number{a}".translate(str.maketrans("0123456789", "abcdefghij")) for a in range(60)]
+    pages = ["\n".join(rng.sample(stock, 30)) for _ in range(300)]
+    copied = "\n".join(f"own {a} {b}" for a in "abcde" for b in "klmnopqrst")
+    rows = [(i, t, "host") for i, t in enumerate(pages + [copied] * 150)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r["doc_id"] for r in line_quality.judge_documents(frame).filter("kept").collect()}
+    assert kept == set(range(300, 450))
+
+
 def test_lexicon_sees_through_disguise():
     lexicon = toxicity.Lexicon({" idiot": 5.0}, {" idiotes "})
     found = list(lexicon.densities(iter(["you 1d10t", "yоu idiоt", "idiotes", "fine", "", None])))
