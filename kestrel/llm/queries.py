@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (embedding_dedup, katz, line_quality, near_dedup, packing, sharding, substring_dedup, token_files,
-                         toxicity)
+from kestrel.llm import (embedding_dedup, katz, line_quality, near_dedup, packing, resampling, sharding, substring_dedup,
+                         token_files, toxicity)
+from kestrel.llm.piece_bpe import PieceBpe
 from kestrel.llm.sentencepiece_bpe import ByteBpe
 from kestrel.session import run_folder
 
@@ -44,6 +45,21 @@ def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def piece_encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's sentencepiece ids and of the text they decode to."""
+    bpe = PieceBpe(spark, tokenizer_file("piece_bpe_32k.model"))
+    ids = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by their likeness to the benchmark texts."""
+    docs, target = (spark.read.parquet(f"{sf_dir}/{table}.parquet") for table in ("documents", "benchmark"))
+    return resampling.resample(docs, target)
+
+
 def crc32_remainder(doc_id: str, n: int):
     """Remainder by ``n`` of the CRC-32 of an id as text; a null id is empty text."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % n
