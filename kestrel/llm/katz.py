@@ -122,12 +122,12 @@ class _Block:
             "hashes": pa.array([None], pa.binary()), "values": pa.array([None], pa.binary())})])
 
     def know_pairs(self) -> None:
-        """Probability of each stored pair: those that occur at least twice."""
+        """Probability of each stored pair: those of words that occur at least twice."""
         packed, totals = self.answer(PAIRS, self.pairs, np.zeros(len(self.pairs), np.int32))
         counts, self.counts_here = packed >> 1, (packed & 1).astype(bool)
         at = np.flatnonzero(self.may_repeat)[self.first]
         self.pair_history, self.pair_word = self.history[at], self.token[at]
-        self.given = np.where(counts >= 2, discounted(counts, discounts(totals[2:])), 0) / (self.count[self.pair_history] + 1)
+        self.given = discounted(counts, discounts(totals[2:])) / (self.count[self.pair_history] + 1)
         self.histories = np.flatnonzero((self.count >= 2) & (self.keys != END))
 
     def ask_histories(self) -> pa.Table:
@@ -197,8 +197,9 @@ def score_documents(docs: DataFrame, train: str) -> DataFrame:
     boolean column ``train`` is true.
 
     Tokens are words with A-Z in lower case, then one end token per text; a
-    null text is empty. A pair seen at least twice has its Good-Turing
-    discounted share of its first word's occurrences; any other falls back to
+    null text is empty. A pair of words that each occur at least twice has its
+    Good-Turing discounted share of its first word's occurrences, if training
+    has it; any other falls back to
     the second word's own discounted share, times the weight that makes the
     first word's followers sum to one. All words that training lacks count as
     one unknown word.

@@ -82,7 +82,7 @@ def _descend(levels: list[DataFrame], above: DataFrame, arity: int) -> DataFrame
             path = F.concat(F.array(F.struct("left", "right")), "beyond")
             below = level.filter(HAS_PARENT).withColumn("parent", F.floor(F.col("place") / arity)).join(parents, ["tree", "parent"])
             found = found.unionByName(below.withColumn("path", path).drop("left", "right", "parent", "beyond"))
-        known = found
+        known = written(found, "merkle") if level is not levels[0] else found
     return known
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.ordering import written
+from kestrel.llm.ordering import broadcast_if_small, written
 from kestrel.llm.words import Words, mixed, squeezed, unsqueezed
 
 SHINGLE = 5
@@ -81,19 +81,22 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 signature[full, k] = mixed(np.minimum.reduceat(hashes * factor, bounds[:-1][full])) >> np.uint64(48)
             digest[full] = np.add.reduceat(mixed(hashes), bounds[:-1][full])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes.astype(np.int64)), pa.array(digest.view(np.int64)),
+            [batch["doc_id"], batch["text_hash"], pa.array(sizes.astype(np.int64)), pa.array(digest.view(np.int64)),
              pa.array([row.tobytes() for row in signature], pa.binary())],
-            names=["doc_id", "n_shingles", "digest", "signature"])
+            names=["doc_id", "text_hash", "n_shingles", "digest", "signature"])
 
 
 def _grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each signature once per tree, turned so that the tree's values lead."""
+    """Each signature once per tree, turned so that the tree's values lead.
+    They are whole; of all values, the lower byte follows."""
     for batch in batches:
         signatures = batch["signature"].to_pylist()
+        low = [s[1::2] for s in signatures]
         for tree in range(TREES):
-            cut = tree * LEVELS * 2
+            cut = tree * LEVELS
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(batch), tree, np.int32)), pa.array([s[cut:] + s[:cut] for s in signatures], pa.binary()),
+                [pa.array(np.full(len(batch), tree, np.int32)),
+                 pa.array([s[2 * cut:2 * (cut + LEVELS)] + b[cut:] + b[:cut] for s, b in zip(signatures, low)], pa.binary()),
                  batch["doc_id"]], names=["tree", "turned", "doc_id"])
 
 
@@ -125,9 +128,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def work(rows: pa.Table, edge: bool) -> Iterator[pa.RecordBatch]:
         ids = rows["doc_id"].to_numpy()
-        raw = b"".join(rows["turned"].to_pylist())
-        values = np.frombuffer(raw, dtype=">u2").reshape(-1, SIGNATURE).astype(np.uint16)
-        head = np.column_stack([rows["tree"].to_numpy(), values[:, :LEVELS]])
+        raw = np.frombuffer(b"".join(rows["turned"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        lead, values = raw[:, :2 * LEVELS], raw[:, 2 * LEVELS:]
+        head = np.column_stack([rows["tree"].to_numpy(), lead])
         new = np.concatenate(([True], (head[1:] != head[:-1]).any(axis=1)))
         region = np.cumsum(new) - 1
         sizes = np.bincount(region)
@@ -142,7 +145,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pairs(ids, values, np.full(len(members) - 1, hub), members[members != hub])
         for k in {0, len(sizes) - 1} if edge else ():
             hub = ids[starts[k] + centre(values[starts[k]:starts[k] + sizes[k]])]
-            name = bytes([head[starts[k], 0]]) + values[starts[k], :LEVELS].tobytes()
+            name = head[starts[k]].astype(np.uint8).tobytes()
             yield batch_of(np.array([hub]), np.array([hub]), np.array([1.0]), name)
         partly = sizes > SMALL_REGION
         if edge:
@@ -274,33 +277,39 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     shingles they share are at least ``least_percent`` per cent of those that
     either has; groups are what links connect. Returns, per row of ``docs``
     (doc_id, text): doc_id, n_shingles, component_id (smallest doc_id in the
-    group) and kept (doc_id is that one). A text without words has no
-    shingles and is linked with nothing. A null doc_id stays alone, with a
-    null component_id, and is kept; rows that repeat a doc_id share its group.
+    group), kept (doc_id is that one), text_hash and first (the row stands for
+    its group). A text without words has no shingles and is linked with
+    nothing. A null doc_id stays alone, with a null component_id, and is kept.
+    Rows that repeat a doc_id with another text are documents of their own, and
+    may be in different groups; equal rows are first together.
 
     Documents of equal sets are compared once. Candidates are confirmed on
     full texts in three passes: first each document with its likeliest partner,
     then all candidates between groups that are still apart, then what crowded
     regions may hold besides.
     """
-    sets = written(docs.select("doc_id", "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, digest long, signature binary"), "near-signatures")
-    classes = (sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest", "n_shingles")
-               .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-               .select("digest", "n_shingles", "first.*"))
-    classes = written(classes, "near-classes")
-    pairs, crowded = candidate_pairs(classes)
-    pairs = written(pairs, "near-pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionAll(crowded).distinct()
-    texts = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                    .groupBy("doc_id").agg(F.max("text").alias("text")), "near-texts")
+    sets = written(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        _signatures, "doc_id long, text_hash long, n_shingles long, digest long, signature binary")
+        .withColumn("row", F.monotonically_increasing_id()), "near-signatures")
+    # Within a class, texts have equal sets; one row stands for it.
+    classes = written(sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest", "n_shingles")
+                      .agg(F.min(F.struct("doc_id", "text_hash", "row", "signature")).alias("first"))
+                      .select("digest", "n_shingles", "first.*"), "near-classes")
+    pairs, crowded = candidate_pairs(classes.select(F.col("row").alias("doc_id"), "signature"))
+    pairs, crowded = written(pairs, "near-pairs"), written(crowded, "near-crowded")
+
+    # Texts stay where they are while few of them are wanted.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).unionAll(crowded).distinct()
+    wanted = written(classes.join(wanted, "row", "left_semi").select("row", F.col("doc_id").alias("id"), "text_hash"), "near-wanted")
+    texts = written(docs.select("doc_id", "text").join(
+        broadcast_if_small(wanted), (F.col("doc_id") == F.col("id")) & (F.xxhash64("text") == F.col("text_hash")))
+        .select(F.col("row").alias("doc_id"), "text"), "near-texts")
 
     def confirm(some: DataFrame) -> DataFrame:
-        sides = (some.select("a", "b").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-                 .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
-        return written(sides.select("a", "b", "text_a", "text_b")
-                       .mapInArrow(_confirmed(least_percent), "a long, b long"), "near-links")
+        some = written(some.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")), "near-pairs")
+        sides = texts.join(broadcast_if_small(some), "doc_id").groupBy("a", "b").agg(
+            *[F.max(F.when(F.col("doc_id") == F.col(side), F.col("text"))).alias(f"text_{side}") for side in "ab"])
+        return written(sides.mapInArrow(_confirmed(least_percent), "a long, b long"), "near-links")
 
     def likeliest(own: str, other: str) -> DataFrame:
         best = pairs.groupBy(own).agg(F.max(F.struct("agreement", (-F.col(other)).alias("other"))).alias("best"))
@@ -314,16 +323,22 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75) -> DataFrame:
 
     apart = (pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
              .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    apart = apart.join(links, ["a", "b"], "left_anti")
-    links = links.unionAll(confirm(apart))
-    groups = components(links)
+    links = links.unionAll(confirm(apart.join(links, ["a", "b"], "left_anti")))
+    groups = written(components(links), "near-groups")
     held = (texts.join(crowded, "doc_id", "left_semi").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
-    groups = components(links.unionAll(confirm(written(pairs_between_groups(held, least_percent), "near-pairs"))))
-
-    same = sets.join(classes.select("digest", "n_shingles", F.col("doc_id").alias("id")), ["digest", "n_shingles"], "left")
-    found = same.join(groups, "id", "left")
-    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id")) \
-        .otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    groups = written(components(links.unionAll(confirm(pairs_between_groups(held, least_percent)))), "near-groups")
+
+    groups = classes.join(groups.withColumnRenamed("id", "row"), "row").select(
+        "digest", "n_shingles", F.struct("doc_id", "text_hash").alias("own"), "component")
+    smallest = groups.groupBy("component").agg(F.min("own").alias("least"))
+    groups = written(groups.join(smallest, "component").select("digest", "n_shingles", "least"), "near-groups")
+    first = written(classes.select("digest", "n_shingles", F.struct("doc_id", "text_hash").alias("own"))
+                    .join(groups, ["digest", "n_shingles"], "left")
+                    .select("digest", "n_shingles", F.coalesce("least", "own").alias("least")), "near-groups")
+    alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
+    least = F.when(alone, F.struct("doc_id", "text_hash")).otherwise(F.col("least"))
+    found = sets.join(first, ["digest", "n_shingles"], "left").withColumn("least", least)
+    return found.select("doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"),
+                        F.col("doc_id").eqNullSafe(F.col("least.doc_id")).alias("kept"), "text_hash",
+                        F.struct("doc_id", "text_hash").eqNullSafe(F.col("least")).alias("first"))

@@ -17,6 +17,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Mark a written table of a few numbers a row for broadcast, if it has at
+    most ``most_rows`` rows; a larger one is joined by exchanging both sides."""
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def number_in_groups(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, by ``order``.
 

@@ -43,14 +43,16 @@ def best_boundaries(counts: np.ndarray, buckets: int) -> list[int]:
 
 
 def pack_by_length(sequences: DataFrame, length: str, order: list[str], max_length: int = 4096,
-                   buckets: int = 16, batch_tokens: int = 65536) -> DataFrame:
+                   buckets: int = 16, batch_tokens: int = 65536, ids: str | None = None) -> DataFrame:
     """Group sequences of like length into batches of at most ``batch_tokens``
     tokens, padding included.
 
     A sequence longer than ``max_length`` becomes several pieces, so no token
     is dropped. Adds piece_start and piece_length (the tokens a row stands
     for), padded_length (the upper length of its bucket), batch (its number in
-    that bucket) and row_in_batch. Rows of length null or 0 make no piece.
+    that bucket) and row_in_batch. Rows of length null or 0 make no piece. If
+    ``ids`` names a binary column of tokens, four bytes each, every piece keeps
+    its own.
     ``order`` breaks ties and should tell rows apart; the driver receives the
     length histogram only, at most ``max_length`` rows.
     """
@@ -60,6 +62,8 @@ def pack_by_length(sequences: DataFrame, length: str, order: list[str], max_leng
               .withColumn("piece_start", F.explode(F.sequence(F.lit(0).cast("long"), F.col(length).cast("long") - 1,
                                                               F.lit(max_length).cast("long"))))
               .withColumn("piece_length", F.least(F.col(length) - F.col("piece_start"), F.lit(max_length)).cast("int")))
+    if ids:
+        pieces = pieces.withColumn(ids, F.substring(ids, (4 * F.col("piece_start") + 1).cast("int"), 4 * F.col("piece_length")))
     seen = pieces.groupBy("piece_length").count().toArrow()
     counts = np.zeros(max_length + 1, dtype=np.int64)
     counts[seen["piece_length"].to_numpy()] = seen["count"].to_numpy()
@@ -72,13 +76,15 @@ def pack_by_length(sequences: DataFrame, length: str, order: list[str], max_leng
             .withColumn("row_in_batch", (F.col("_row") % in_batch).cast("int")).drop("_row"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, **limits: int) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, **limits: int) -> DataFrame:
     """``pack_by_length`` over documents (doc_id, text), by their BPE tokens.
 
-    Returns doc_id, n_tokens and the columns that packing adds. Each text is
-    followed by one end token, so an empty or null one has length 1.
+    Returns doc_id, n_tokens, ids (binary, four little-endian bytes for each
+    token of the piece) and the columns that packing adds. Each text is
+    followed by ``end_id``, so an empty or null one has length 1.
     """
-    ids = token_ids(docs.sparkSession, tokenizer_path)
-    lengths = written(docs.select("doc_id", F.xxhash64("text").alias("_text"),
-                                  (F.octet_length(ids(F.col("text"))) / 4 + 1).cast("long").alias("n_tokens")), "lengths")
-    return pack_by_length(lengths, "n_tokens", ["doc_id", "_text"], **limits).drop("_text")
+    end = F.lit(end_id.to_bytes(4, "little"))
+    ids = F.concat(token_ids(docs.sparkSession, tokenizer_path)(F.col("text")), end)
+    encoded = written(docs.select("doc_id", F.xxhash64("text").alias("_text"), ids.alias("ids")), "token-ids")
+    encoded = encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    return pack_by_length(encoded, "n_tokens", ["doc_id", "_text"], ids="ids", **limits).drop("_text")

@@ -22,7 +22,7 @@ SPACE = 0x2581  # stands for a space in pieces
 CODE_POINTS = 0x110000
 NONE = np.iinfo(np.int64).max
 # Characters encoded together; a longer text is encoded whole.
-PART = 2_000_000
+PART = 1_000_000
 
 
 def _replaced_bytes(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -268,14 +268,15 @@ class PieceBpe:
                 return [begin + ids.astype("<u4").tobytes() + end for ids in encode_texts(vocabulary, texts)]
 
             for batch in batches:
-                out, held, size = [], [], 0
+                held, size = [], 0
                 for text in batch:
                     held.append(text.as_py() or "")
                     size += len(held[-1])
                     if size >= PART:
-                        out += encoded(held)
+                        yield pa.array(encoded(held), pa.binary())
                         held, size = [], 0
-                yield pa.array(out + (encoded(held) if held else []), pa.binary())
+                if held:
+                    yield pa.array(encoded(held), pa.binary())
 
         return F.arrow_udf(run, "binary")(text)
 

@@ -15,6 +15,10 @@ from kestrel.llm.sentencepiece_bpe import ByteBpe
 from kestrel.session import run_folder
 
 
+# Id of the special token that ends a text in the 50k byte-level vocabulary.
+END_OF_TEXT = 50256
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -92,7 +96,7 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group of near-duplicates of every document."""
-    return near_dedup.near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return near_dedup.near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("text_hash", "first")
 
 
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,6 +113,6 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Batches of like-sized documents, by their number of BPE tokens."""
+    """Batches of like-sized documents, by their number of BPE tokens, with the tokens."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), END_OF_TEXT)

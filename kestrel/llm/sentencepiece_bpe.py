@@ -11,13 +11,12 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.wordwise import SPLIT_PATTERN, WordwiseEncoder
+from kestrel.llm.wordwise import SPLIT_PATTERN, WordwiseEncoder, held
 
 # Byte b stands in the model as the character U+0100 + b: no white space, no
 # control characters, and none that sentencepiece treats specially.
@@ -61,7 +60,6 @@ def model_bytes(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + _field(2, trainer) + _field(3, normaliser)
 
 
-@lru_cache(maxsize=2)
 def _word_encoder(rank_file: bytes) -> WordwiseEncoder:
     import regex
     import sentencepiece
@@ -97,7 +95,7 @@ class ByteBpe:
         shared = self._file
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids = _word_encoder(shared.value)
+            ids = held(shared.value, lambda: _word_encoder(shared.value))
             for batch in batches:
                 yield pa.array([ids(t.as_py() or "") for t in batch], pa.binary())
 

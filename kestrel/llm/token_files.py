@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm import simple8b
-from kestrel.llm.wordwise import WordwiseEncoder
+from kestrel.llm.wordwise import WordwiseEncoder, held
 
 FILE_SCHEMA = ("file_no int, doc_id bigint, start_in_file bigint, n_tokens bigint, "
                "block_words binary, words binary")
@@ -25,16 +24,28 @@ VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARS = [chr(b) if b in VISIBLE else chr(256 + sum(c not in VISIBLE for c in range(b))) for b in range(256)]
 
 
-@lru_cache(maxsize=2)
-def _word_encoder(tokenizer_json: str) -> WordwiseEncoder:
+# Texts encoded together.
+PART = 500
+
+
+def _text_encoder(tokenizer_json: str) -> Callable[[pa.Array], list[bytes]]:
+    """Encodes texts, as many little-endian unsigned 32-bit ids each as it takes; a null text as none."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     merge = tokenizer.model.tokenize
-    return WordwiseEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, lambda piece: [
-        token.id for token in merge("".join(map(BYTE_CHARS.__getitem__, piece.encode())))])
+    words = WordwiseEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, lambda piece: [
+        token.id for token in merge("".join(map(BYTE_CHARS.__getitem__, piece.encode())))], most=400_000)
+    opens = np.array([(tokenizer.id_to_token(i) or "").startswith(BYTE_CHARS[32]) for i in range(tokenizer.get_vocab_size())])
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        texts = [text or "" for text in texts.to_pylist()]
+        words.learn(texts, opens)
+        return list(map(words, texts))
+
+    return encode
 
 
 def token_ids(spark: SparkSession, tokenizer_path: str) -> Callable[[Column], Column]:
@@ -44,9 +55,10 @@ def token_ids(spark: SparkSession, tokenizer_path: str) -> Callable[[Column], Co
         shared = spark.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = _word_encoder(shared.value)
+        ids_of = held(shared.value, lambda: _text_encoder(shared.value))
         for batch in batches:
-            yield pa.array([ids_of(text.as_py() or "") for text in batch], pa.binary())
+            for first in range(0, len(batch), PART):
+                yield pa.array(ids_of(batch.slice(first, PART)), pa.binary())
 
     return lambda text: F.arrow_udf(encode, "binary")(text)
 
@@ -66,11 +78,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, file_no, start = _word_encoder(shared.value), TaskContext.get().partitionId(), 0
+        ids_of = held(shared.value, lambda: _text_encoder(shared.value))
+        file_no, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                ids = [ids_of(text.as_py() or "") + end for text in part["text"]]
+            for first in range(0, len(batch), PART):
+                part = batch.slice(first, PART)
+                ids = [i + end for i in ids_of(part["text"])]
                 lengths = np.array([len(i) // 4 for i in ids])
                 words, block_words = simple8b.pack(np.frombuffer(b"".join(ids), "<u4"), lengths)
                 blocks = np.cumsum(-(-lengths // simple8b.BLOCK))

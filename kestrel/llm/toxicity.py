@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.ordering import written
+from kestrel.llm.wordwise import held
 
 # Letters of other scripts that look like Latin ones, then digits and signs
 # that stand for letters.
@@ -41,8 +42,7 @@ class Lexicon:
     exceptions: set[str] = field(default_factory=set)
     threshold: float = 0.05
 
-    def densities(self, texts: Iterator[str | None]) -> Iterator[float]:
-        """Weight of the matched terms per word of each text."""
+    def _automaton(self):
         import ahocorasick
 
         automaton = ahocorasick.Automaton()
@@ -50,6 +50,11 @@ class Lexicon:
             automaton.add_word(term, (len(term), None if term in self.exceptions else self.weights[term]))
         if automaton:
             automaton.make_automaton()
+        return automaton
+
+    def densities(self, texts: Iterator[str | None]) -> Iterator[float]:
+        """Weight of the matched terms per word of each text."""
+        automaton = held((frozenset(self.weights.items()), frozenset(self.exceptions)), self._automaton)
         for text in texts:
             plain = folded(text)
             found = [(end - length + 1, end, weight) for end, (length, weight) in automaton.iter(plain)] \

@@ -10,44 +10,91 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Hashable, Iterable
+from typing import TypeVar
+
+import numpy as np
+
+T = TypeVar("T")
 
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Longer words are rare and not remembered.
+LONGEST_WORD = 40
+
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+_held: dict = {}
+
+
+def held(key: Hashable, build: Callable[[], T]) -> T:
+    """What ``build`` gives, kept by this Python worker for later tasks until
+    one asks for something else. So a job's memory ends with the next job."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = build()
+    return _held[key]
+
+
 class WordwiseEncoder(dict):
     """Maps texts to ids, as unsigned 32-bit integers.
 
     ``encode`` gives the ids of any text, ``encode_piece`` those of a text that
     the split pattern leaves whole. As a dictionary, it holds the ids of
     words: under ``word`` those of a space and the word, under a space and
-    ``word`` those of the word alone. It forgets all once ``most`` words are
-    held, so its memory is bounded.
+    ``word`` those of the word alone. Once half of ``most`` words are held, they
+    become the older ones; those not asked for until it happens again are
+    forgotten. So memory is bounded, and frequent words stay.
     """
 
     def __init__(self, encode: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]],
                  most: int = 600_000):
         super().__init__()
         self.encode, self.encode_piece, self.most = encode, encode_piece, most
+        self.older: dict[str, bytes] = {}
+
+    def learn(self, texts: Iterable[str], opens: np.ndarray) -> None:
+        """Encode the words that these texts are first to hold, all in one call.
+
+        ``opens`` tells of each id whether its token begins with a space; the
+        first token of a space and a word does, and no other.
+        """
+        new = set().union(*[text.split(" ") for text in texts]).difference(self)
+        new = [w for w in new if w not in self.older and 0 < len(w) <= LONGEST_WORD
+               and not (w[0].isspace() or w[-1].isspace())]
+        if not new:
+            return
+        ids = np.array(self.encode(" " + " ".join(new)), dtype="<u4")
+        starts = np.flatnonzero(opens[ids])
+        if len(starts) == len(new):
+            raw, ends = ids.tobytes(), (4 * np.append(starts[1:], len(ids))).tolist()
+            for word, start, end in zip(new, (4 * starts).tolist(), ends):
+                self._keep(word, raw[start:end])
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
 
     def __missing__(self, word: str) -> bytes:
         if word == "" or word == " " or word[-1].isspace() or word.lstrip(" ")[0].isspace():
             raise ValueError("white space here belongs to a longer run")
         text = word[1:] if word[0] == " " else " " + word
         letters = text.lstrip(" ")
-        if letters.isalpha():
+        known = self.older.get(word)
+        if known:
+            ids = known
+        elif letters.isalpha():
             ids = array("I", self.encode_piece(text)).tobytes()
         elif letters[-1] in ".,!" and letters[:-1].isalpha():  # the pattern cuts letters from signs
             ids = self[word[:-1]] + array("I", self.encode_piece(letters[-1])).tobytes()
         else:
             ids = array("I", self.encode(text)).tobytes()
-        if len(word) <= 40:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = ids
+        if len(word) <= LONGEST_WORD:
+            self._keep(word, ids)
         return ids
 
     def __call__(self, text: str) -> bytes:

@@ -4,6 +4,7 @@ made-up texts with nulls, empty texts, copies and repeated rows."""
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -148,9 +149,43 @@ def test_buckets_pad_least():
     assert cost(packing.best_boundaries(counts, 2)) == min(cost([b, 6]) for b in range(1, 6))
 
 
-def test_language_model_sums_to_one():
-    factors = katz.discounts(np.array([50, 20, 10, 6, 4, 3]))
-    assert ((factors[1:] > 0) & (factors[1:] <= 1)).all()
+def test_language_model_matches_a_plain_one(spark):
+    rng = random.Random(8)
+    words = "the a of cat dog runs sleeps red blue over".split()
+    texts = [" ".join(rng.choices(words, range(10, 0, -1), k=rng.choice([0, 2, 9, 30]))) for _ in range(120)]
+    texts += ["the zebra runs", "a yak a", "The CAT unseen word", "", None]
+    train = [i % 7 != 2 and i < 122 for i in range(len(texts))]
+    frame = spark.createDataFrame([(i, t, k) for i, (t, k) in enumerate(zip(texts, train))], "doc_id long, text string, train boolean")
+    got = {r["doc_id"]: r for r in katz.score_documents(frame, "train").collect()}
+
+    tokens = [[None, *(t or "").lower().split(), "</s>"] for t in texts]
+    learnt = [t for t, k in zip(tokens, train) if k]
+    single = Counter(w for t in learnt for w in t[1:])
+    pairs = Counter(pair for t in learnt for pair in zip(t, t[1:]))
+    seen = single | Counter({None: len(learnt)})
+    total = single.total()
+
+    def share(counts, n):
+        factors = katz.discounts(np.array([sum(c == r for c in counts.values()) for r in range(1, 7)]))
+        return n * (factors[n] if n <= 5 else 1)
+
+    alone = {w: share(single, n) / (total + 1) for w, n in single.items()}
+    unknown = 1 - sum(alone.values())
+    given = {pair: share(pairs, n) / (seen[pair[0]] + 1) for pair, n in pairs.items() if min(seen[w] for w in pair) >= 2}
+
+    def chance(history, word):
+        if (history, word) in given:
+            return given[history, word]
+        followers = [w for h, w in given if h == history]
+        left = 1 - sum(given[history, w] for w in followers)
+        return left / (1 - sum(alone[w] for w in followers)) * alone.get(word, unknown)
+
+    for history in [None, "the", "zebra", "unseen"]:
+        assert sum(chance(history, word) for word in [*single, "unseen"]) == pytest.approx(1)
+    for i, t in enumerate(tokens):
+        assert got[i]["score"] == pytest.approx(sum(np.log10(chance(h, w)) for h, w in zip(t, t[1:])))
+        assert got[i]["base_score"] == pytest.approx(
+            sum(np.log10((single[w] + 1) / (total + len(single) + 1)) for w in t[1:]))
 
 
 def test_language_model_scores_every_document(docs):
