@@ -54,8 +54,12 @@ def language_share(top: DataFrame) -> DataFrame:
 
 
 def preview(posts: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` posts by creation time, then id."""
-    head = posts.orderBy(F.col("created_at").asc(), F.col("id").asc()).limit(n)
+    """The first ``n`` posts by creation time, then id; repeated rows count once.
+
+    Only ids and times are sorted. The texts of those ``n`` posts are fetched
+    afterwards, so no other text leaves its task."""
+    first = posts.select("created_at", "id").distinct().orderBy("created_at", "id").limit(n)
+    head = posts.join(F.broadcast(first), ["created_at", "id"], "left_semi").dropDuplicates(["id"])
     return head.select("id", "created_at", F.col("user.lang").alias("lang"),
                        F.col("user.name").alias("name"), "text")
 

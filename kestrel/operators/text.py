@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import space_tokens
-from kestrel.operators.ranking import top_k_per_group
+from kestrel.operators.ranking import top_k_per_group, with_sequence
+from kestrel.session import checkpoint_root
 
 LINE_KEYS = ["partition", "offset"]
 
@@ -44,6 +45,26 @@ def inverted_index(lines: DataFrame, doc_col: str = "key") -> DataFrame:
     return index.select("token", F.size("documents").cast("bigint").alias("document_count"), "documents")
 
 
+def inverted_index_blocks(lines: DataFrame, doc_col: str = "key", block_size: int = 10_000) -> DataFrame:
+    """:func:`inverted_index` with the documents of a token in numbered blocks.
+
+    All documents are numbered in order, and each ``block_size`` of them make a
+    block. So no row lists more than that, a token found in most documents is
+    spread over many tasks, and a token's blocks one after another give its
+    whole sorted list. A block without the token has no row.
+    """
+    checkpoint_root(lines.sparkSession)
+    found = lines.filter(F.col(doc_col).isNotNull()).withColumnRenamed(doc_col, "doc")
+    # Stored, so that counting and numbering see the same partitions.
+    docs = with_sequence(found.select("doc").distinct().orderBy("doc").checkpoint(), "number")
+    block = F.floor((F.col("number") - 1) / block_size).cast("bigint").alias("block")
+    per_doc = (found.select("doc", F.explode(space_tokens("value")).alias("token"))
+               .groupBy("doc", "token").agg(F.count(F.lit(1)).alias("occurrences")))
+    return (per_doc.join(docs.select("doc", block), "doc").groupBy("token", "block")
+            .agg(F.sort_array(F.collect_list(F.struct("doc", "occurrences"))).alias("documents"))
+            .select("token", "block", F.size("documents").cast("bigint").alias("document_count"), "documents"))
+
+
 def pane_start(ts_col: str, seconds: int) -> F.Column:
     """Epoch seconds of the start of the ``seconds``-long pane holding ``ts_col``."""
     micros = F.unix_micros(F.col(ts_col))

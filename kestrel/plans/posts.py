@@ -59,7 +59,7 @@ def run_post_language_report(spark: SparkSession, archive_root: str, view: str =
 
 
 def preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.preview(posts(spark, data_dir))
+    return ops.preview(read_table(spark, data_dir, "posts"))
 
 
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:

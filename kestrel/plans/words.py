@@ -20,6 +20,12 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.inverted_index(text_lines(spark, data_dir))
 
 
+def inverted_index_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inverted index for feeds of any number of documents: at most 10,000
+    of them in a row."""
+    return ops.inverted_index_blocks(text_lines(spark, data_dir))
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 _LINES = 'SELECT DISTINCT partition, "offset", key, arrived, value FROM text_feed'
@@ -39,6 +45,15 @@ FROM (SELECT token, key, count(*) AS n FROM ({_TOKEN_ROWS}) WHERE key IS NOT NUL
 GROUP BY token
 """
 
+INVERTED_INDEX_BLOCKS_SQL = f"""
+SELECT token, (number - 1) // 10000 AS block, CAST(count(*) AS BIGINT) AS document_count,
+       list({{'doc': key, 'occurrences': n}} ORDER BY key) AS documents
+FROM (SELECT token, key, count(*) AS n FROM ({_TOKEN_ROWS}) WHERE key IS NOT NULL GROUP BY token, key)
+JOIN (SELECT key, row_number() OVER (ORDER BY key) AS number FROM (SELECT DISTINCT key FROM text_feed WHERE key IS NOT NULL))
+USING (key)
+GROUP BY token, block
+"""
+
 STREAM_TOKENS_SQL = f'SELECT partition, "offset", position, token FROM ({_TOKEN_ROWS})'
 
 _SECONDS = "epoch_us(arrived) // 1000000"

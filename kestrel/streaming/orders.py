@@ -12,13 +12,17 @@ rankings are derived from the per-interval values at read time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import orders as ops
+from kestrel.operators.ranking import top_k
 from kestrel.session import run_folder
+from kestrel.sources.sinks import read_keyed, upsert_keyed, write_keyed
 from kestrel.sources.streams import stream_table
-from kestrel.streaming.runner import PartialAggregates, run_partials, start
+from kestrel.streaming.runner import ChangeLog, PartialAggregates, path_exists, run_partials, run_to_end, start
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
@@ -59,10 +63,6 @@ def merged_values(partials: DataFrame) -> DataFrame:
     return partials.groupBy("interval_end", "client_id").agg(*ops.summed_value())
 
 
-def totals_of(values: DataFrame) -> DataFrame:
-    return values.groupBy("client_id").agg(ops.whole_value(F.sum("value"), F.sum("far")).alias("total"))
-
-
 def buy_flag_counts_from(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
     return merged_counts(run_parts(spark, messages, folder, ["flags"])["flags"], "buy")
 
@@ -75,8 +75,41 @@ def interval_values_from(spark: SparkSession, messages: DataFrame, folder: str)
     return merged_values(run_parts(spark, messages, folder, ["values"])["values"])
 
 
+class RunningTotals:
+    """``foreachBatch`` sink keeping the total of every client in a keyed table.
+
+    It takes whole totals, of those clients that a batch changed, so a replayed
+    batch writes the same again, and the work of a batch follows its clients,
+    not the history. After each batch the ``k`` largest totals are written to
+    ``<root>/leaders``.
+    """
+
+    def __init__(self, root: str, k: int = 5):
+        self.table, self.leaders, self.k = f"{root.rstrip('/')}/totals", ChangeLog(f"{root.rstrip('/')}/leaders"), k
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        changed = changed.persist()
+        try:
+            if path_exists(spark, f"{self.table}/_SUCCESS"):
+                upsert_keyed(spark, self.table, changed, ["client_id"])
+            else:
+                write_keyed(changed, self.table, ["client_id"])
+        finally:
+            changed.unpersist()
+        self.leaders(top_k(read_keyed(spark, self.table), [F.desc("total"), F.asc("client_id")], self.k), batch_id)
+
+
+def running_totals(messages: DataFrame) -> DataFrame:
+    """The total of every client as a stream that keeps it between batches; run
+    it in update mode."""
+    return ops.client_totals(ops.parse_orders(unique_messages(messages)))
+
+
 def client_totals_from(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
-    return totals_of(interval_values_from(spark, messages, folder))
+    sink = RunningTotals(folder)
+    run_to_end(running_totals(messages), f"{folder}/checkpoint", sink, "update")
+    return read_keyed(spark, sink.table)
 
 
 def order_metrics(parts: dict[str, DataFrame], k: int = 5) -> DataFrame:
@@ -98,6 +131,35 @@ def publish_metrics(metrics: DataFrame, brokers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", brokers).option("topic", topic).save())
 
 
+class MetricsPublisher:
+    """``foreachBatch`` sink that sends the metrics of each interval once.
+
+    An interval is closed when a message of a later one has arrived. What was
+    sent is kept under ``<root>/sent``; a metric is sent again only if a late
+    order changed it, also where that changes later rankings. A batch replayed
+    after a crash may send its own metrics twice.
+    """
+
+    NAMES = ["sides", "values", "rejected"]
+
+    def __init__(self, root: str, messages: DataFrame, send: Callable[[DataFrame], None]):
+        self.parts = PartialAggregates(f"{root}/parts", {name: PARTS[name] for name in self.NAMES})
+        self.examples = {name: PARTS[name](messages) for name in self.NAMES}
+        self.sent, self.send = ChangeLog(f"{root}/sent"), send
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        self.parts(batch, batch_id)
+        parts = {name: self.parts.read(spark, name, example) for name, example in self.examples.items()}
+        metrics = order_metrics(parts)
+        last = parts["sides"].agg(F.max("w.end")).scalar()
+        sent = self.sent.read(spark, metrics.schema).filter(F.col("batch_id") < batch_id)
+        known = sent.groupBy("window_end", "name").agg(F.max_by("message", "batch_id").alias("message"))
+        self.sent(metrics.filter(F.col("window_end") < last).join(known, ["window_end", "name", "message"], "left_anti")
+                  .select(metrics.columns), batch_id)
+        self.send(self.sent.read(spark, metrics.schema).filter(F.col("batch_id") == batch_id).drop("batch_id"))
+
+
 # --- Queries over a data folder: the table is read as a stream -------------
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +203,9 @@ def symbol_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Long-lived order-metrics job: read the order topics as one stream,
-    write each micro-batch's partial side counts, client values and rejected
-    messages, then publish the metrics of the intervals that batch touched
-    to the output topic."""
+    """Long-lived order-metrics job: read the order topics as one stream and
+    send the metrics of each closed interval to the output topic. With
+    ``--totals``, a second stream keeps the total of every client there."""
     import argparse
 
     from kestrel.session import build_session
@@ -154,24 +215,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topics", required=True, help="comma-separated order topics")
     parser.add_argument("--output-topic", required=True)
     parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--totals", help="folder for a keyed table of client totals")
     parser.add_argument("--every", default="6 seconds")
     args = parser.parse_args(argv)
     spark = build_session("order-metrics")
     raw = stream_topics(spark, args.brokers, args.topics.split(","))
     messages = unique_messages(raw.select("topic", "partition", "offset", "arrived", "value"))
     root = args.checkpoint.rstrip("/")
-    names = ["sides", "values", "rejected"]
-    sink = PartialAggregates(f"{root}/parts", {n: PARTS[n] for n in names})
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        sink(batch, batch_id)
-        touched = batch.select(F.window("arrived", "6 seconds").end.alias("window_end")).distinct()
-        parts = {n: sink.read(spark, n, PARTS[n](messages)) for n in names}
-        metrics = order_metrics(parts).join(touched, "window_end", "left_semi")
-        publish_metrics(metrics, args.brokers, args.output_topic)
-
-    start(messages, f"{root}/checkpoint", publish, "append",
-          trigger={"processingTime": args.every}).awaitTermination()
+    every = {"processingTime": args.every}
+    publisher = MetricsPublisher(root, messages, lambda metrics: publish_metrics(metrics, args.brokers, args.output_topic))
+    start(messages, f"{root}/checkpoint", publisher, "append", trigger=every)
+    if args.totals:
+        start(running_totals(raw), f"{root}/totals-checkpoint", RunningTotals(args.totals), "update", trigger=every)
+    spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

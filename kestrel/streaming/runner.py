@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class ChangeLog:
     """Idempotent per-batch Parquet sink and its reader."""
@@ -52,7 +55,11 @@ def start(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], N
     file format. ``trigger`` defaults to processing everything available
     and stopping (``availableNow``); pass ``{"processingTime": "10 seconds"}``
     for a long-lived job. Restarting with the same checkpoint resumes from
-    the stored positions and state."""
+    the stored positions and state.
+
+    State lives in RocksDB, on the executors' disks rather than in their
+    memory, with its changes in the checkpoint. A session that names another
+    state store keeps it, and so does a checkpoint that was begun with one."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -61,7 +68,10 @@ def start(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], N
     else:
         writer = writer.format(fmt).option("path", path)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    spark = stream.sparkSession
+    chosen = spark.conf.get(STATE_STORE)
+    with setting(spark, STATE_STORE, ROCKSDB if chosen.endswith("HDFSBackedStateStoreProvider") else chosen):
+        return writer.start()  # the stream keeps the settings of this moment
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, sink=None, output_mode: str = "append",
@@ -74,19 +84,23 @@ def run_to_end(stream: DataFrame, checkpoint: str, sink=None, output_mode: str =
 
 
 @contextmanager
-def listing_tasks(spark: SparkSession, tasks: int = 64):
-    """Within the block, list many folders with at most ``tasks`` listing
-    tasks (each lists a share of the folders) instead of one task per folder.
-    File listing happens when a reader resolves its paths, so wrap the read."""
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+def setting(spark: SparkSession, key: str, value: str):
+    """Within the block, the session's ``key`` has this value."""
     before = spark.conf.get(key)
-    spark.conf.set(key, str(tasks))
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def listing_tasks(spark: SparkSession, tasks: int = 64):
+    """Within the block, list many folders with at most ``tasks`` listing
+    tasks (each lists a share of the folders) instead of one task per folder.
+    File listing happens when a reader resolves its paths, so wrap the read."""
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+
+
 class PartialAggregates:
     """``foreachBatch`` sink computing several results from one micro-batch.
 

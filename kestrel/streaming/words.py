@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import text as ops
 from kestrel.session import run_folder
 from kestrel.sources.streams import stream_table
-from kestrel.streaming.runner import ChangeLog, PartialAggregates, run_partials, run_to_end, start
+from kestrel.streaming.runner import ChangeLog, listing_tasks, path_exists, run_partials, run_to_end, start
 
 PANE_SECONDS = 2
 
@@ -123,6 +123,51 @@ def trending_terms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_report_from(spark, _lines(spark, data_dir), run_folder(spark, "trending_terms_stream"))
 
 
+class TrendingReports:
+    """``foreachBatch`` sink that reports the trending terms after every batch.
+
+    Counts per pane and token are stored by time, in ``<root>/panes/span=<s>``
+    for each ``length`` seconds. A batch adds its own, then reads only the
+    spans around the panes it touched and ranks the windows that hold one of
+    these. So its work follows its own lines, not the history, and a late line
+    corrects the windows it belongs to. A replayed batch replaces what it wrote.
+    """
+
+    def __init__(self, root: str, length: int = 60, slide: int = PANE_SECONDS, k: int = 10):
+        self.root, self.length, self.slide, self.k = root.rstrip("/"), length, slide, k
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, panes = batch.sparkSession, f"{self.root}/panes"
+        span = F.floor(F.col("pane") / self.length).cast("bigint")
+        counts = ops.pane_token_counts(batch, self.slide).persist()
+        try:
+            (counts.select("*", span.alias("span"), F.lit(batch_id).alias("batch_id")).repartition("span")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("span", "batch_id").parquet(panes))
+            # One number for each minute that the batch has lines of.
+            touched = {row[0] for row in counts.select(span).distinct().collect()}
+            around = sorted({s + step for s in touched for step in (-1, 0, 1)})
+            paths = [path for s in around if path_exists(spark, path := f"{panes}/span={s}")]
+            if not paths:
+                return
+            with listing_tasks(spark):
+                held = spark.read.schema(counts.schema).option("basePath", panes).parquet(*paths)
+            starts = F.sequence(F.col("pane") - (self.length - self.slide), F.col("pane"), F.lit(self.slide).cast("bigint"))
+            changed = counts.select(F.explode(starts).alias("start")).distinct().select(
+                F.timestamp_seconds("start").alias("window_start"))
+            windows = ops.windows_from_panes(merged_tokens(held), self.length, self.slide)
+            top = ops.windowed_top_terms(windows.join(changed, "window_start", "left_semi"), self.k)
+            top.write.mode("overwrite").parquet(f"{self.root}/reports/batch_id={batch_id}")
+        finally:
+            counts.unpersist()
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """Every window's terms as last reported."""
+        reports = spark.read.parquet(f"{self.root}/reports")
+        last = reports.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+        return reports.join(last, ["window_start", "batch_id"], "left_semi").drop("batch_id")
+
+
 def run_token_stream(spark: SparkSession, brokers: str, topics: list[str], root: str,
                      every: str = "2 seconds"):
     """Long-lived resumable token stream over every partition of the given
@@ -138,7 +183,8 @@ def run_token_stream(spark: SparkSession, brokers: str, topics: list[str], root:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Long-lived trending-topics job reading Kafka topics."""
+    """Long-lived trending-topics job reading Kafka topics; each batch writes the
+    top terms of the last minute."""
     import argparse
 
     from kestrel.session import build_session
@@ -151,7 +197,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("trending-terms")
     lines = stream_topics(spark, args.brokers, args.topics.split(","))
-    sink = PartialAggregates(f"{args.checkpoint}/parts", PARTS)
+    sink = TrendingReports(f"{args.checkpoint}/trending")
     start(unique_lines(lines), f"{args.checkpoint}/checkpoint", sink, "append",
           trigger={"processingTime": args.every}).awaitTermination()
 

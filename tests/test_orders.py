@@ -115,3 +115,43 @@ def test_pruned_top_clients_equal_full_ranking(spark):
     for block in (1, 3, 50):
         pruned = ops.running_top_clients_from_values(values, 5, block_intervals=block)
         assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))
+
+
+def order_files(spark, sf0001, folder):
+    """The order feed as three files by time of arrival, then one of late orders."""
+    feed = spark.read.parquet(f"{sf0001}/order_feed.parquet")
+    late = "pmod(offset, 50) = 3"
+    for hours in ("hour(arrived) < 9", "hour(arrived) BETWEEN 9 AND 15", "hour(arrived) > 15"):
+        yield feed.schema, feed.filter(f"{hours} AND NOT {late}").coalesce(1).write.mode("append").parquet(folder)
+    yield feed.schema, feed.filter(late).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_totals_and_leaders_after_every_batch(spark, tmp_path, sf0001):
+    folder, source = str(tmp_path / "run"), str(tmp_path / "feed")
+    for schema, _ in order_files(spark, sf0001, source):
+        totals = streams.client_totals_from(spark, stream_parquet(spark, source, schema), folder)
+        want = sorted(totals.collect(), key=lambda r: (-r.total, r.client_id))[:5]
+        batches = sorted(os.listdir(f"{folder}/leaders"), key=lambda name: int(name.split("=")[1]))
+        leaders = spark.read.parquet(f"{folder}/leaders/{batches[-1]}").orderBy("rank").collect()
+        assert [(r.client_id, r.total) for r in leaders] == [(r.client_id, r.total) for r in want]
+    assert_same(totals.select("client_id", "total"), duck(sf0001).execute(plans.CLIENT_TOTALS_SQL).fetchall())
+
+
+def test_metrics_are_sent_once_and_corrected(spark, tmp_path, sf0001):
+    from kestrel.streaming.runner import run_to_end
+    source, sent = str(tmp_path / "feed"), []
+    for schema, _ in order_files(spark, sf0001, source):
+        messages = streams.unique_messages(stream_parquet(spark, source, schema))
+        publisher = streams.MetricsPublisher(str(tmp_path / "run"), messages, lambda metrics: sent.append(metrics.collect()))
+        run_to_end(messages, str(tmp_path / "checkpoint"), publisher)
+    rows = [(r.window_end, r.name, r.message) for batch in sent for r in batch]
+    assert all(len(batch) == len({(r.window_end, r.name) for r in batch}) for batch in sent)
+    whole = streams.order_metrics_stream(spark, sf0001).collect()
+    last = max(r.window_end for r in whole)
+    known, changes = {}, 0
+    for end, name, message in rows:
+        assert known.get((end, name)) != message  # never the same again
+        changes += (end, name) in known
+        known[end, name] = message
+    assert changes > 0
+    assert known == {(r.window_end, r.name): r.message for r in whole if r.window_end < last}

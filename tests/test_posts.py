@@ -131,3 +131,23 @@ def test_collecting_stops_after_the_limit(spark, tmp_path):
         got = collect_until_from(spark, stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), limit=3)
         assert sorted(r.id for r in got.collect()) == [0, 1, 100, 101, 200]
     assert read_archive(spark, str(tmp_path / "out")).count() == 5
+
+
+def test_live_collector_ends_though_no_later_post_comes(spark, tmp_path):
+    """Made-up posts of one interval, which alone passes the limit."""
+    from kestrel import schemas
+    from kestrel.sources.streams import stream_parquet
+    folder = str(tmp_path / "posts")
+    spark.range(5).selectExpr(
+        "id", "timestamp_seconds(id) AS created_at", "'en' AS lang", "'made up' AS text",
+        "named_struct('name', 'a', 'screen_name', 'b', 'lang', 'en', 'followers_count', 1L) AS user").write.parquet(folder)
+    sink = streams.IntervalCollector(spark, str(tmp_path / "out"), limit=3, seconds=8)
+    streams.collect(stream_parquet(spark, folder, schemas.POST), str(tmp_path / "checkpoint"), sink,
+                    trigger={"processingTime": "1 second"})
+    assert streams.read_archive(spark, str(tmp_path / "out")).count() == 5
+
+
+def test_preview_sorts_no_texts(spark, sf0001):
+    plan = plans.preview_posts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    sort = next(line for line in plan.splitlines() if "TakeOrderedAndProject" in line)
+    assert "text" not in sort

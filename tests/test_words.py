@@ -14,6 +14,7 @@ from tests.conftest import assert_same, assert_same_large, duck
 CASES = [
     (plans.word_counts, plans.WORD_COUNTS_SQL),
     (plans.inverted_index, plans.INVERTED_INDEX_SQL),
+    (plans.inverted_index_blocks, plans.INVERTED_INDEX_BLOCKS_SQL),
     (streams.stream_tokens, plans.STREAM_TOKENS_SQL),
     (streams.token_stream_resume, plans.STREAM_TOKENS_SQL),
     (streams.message_counts, plans.MESSAGE_COUNTS_SQL),
@@ -97,3 +98,30 @@ def test_windows_from_panes_across_bucket_edges(spark):
         got = {(r.token, int(r.window_start.timestamp())): r.occurrences
                for r in ops.windows_from_panes(counts, length, slide, bucket).collect()}
         assert got == want
+
+
+def test_index_blocks_join_to_the_whole_index(spark, odd):
+    lines = plans.text_lines(spark, odd)
+    joined, sizes = {}, []
+    for row in sorted(ops.inverted_index_blocks(lines, block_size=3).collect(), key=lambda r: r.block):
+        joined.setdefault(row.token, []).extend(row.documents)
+        sizes.append(len(row.documents))
+    assert joined == {row.token: row.documents for row in ops.inverted_index(lines).collect()}
+    assert max(sizes) <= 3 < max(map(len, joined.values()))
+
+
+def test_every_batch_reports_trending_terms(spark, tmp_path, sf0001):
+    """Files in any order of time, and a restart between them: the last report
+    of each window equals the ranking over the whole feed."""
+    from kestrel.streaming.runner import run_to_end
+    feed = spark.read.parquet(f"{sf0001}/text_feed.parquet")
+    source, root = str(tmp_path / "feed"), str(tmp_path / "trending")
+    for part in range(4):
+        feed.filter(f"partition % 2 = {part // 2} AND offset % 2 = {part % 2}").coalesce(1).write.mode("append").parquet(source)
+        if part % 2:
+            sink = streams.TrendingReports(root)
+            lines = streams.unique_lines(stream_parquet(spark, source, feed.schema, max_files_per_trigger=1))
+            run_to_end(lines, str(tmp_path / "checkpoint"), sink)
+    assert len(os.listdir(tmp_path / "trending" / "reports")) >= 4
+    assert_same(sink.latest(spark).select("window_start", "window_end", "rank", "token", "occurrences", "distinct_tokens"),
+                duck(sf0001).execute(plans.TRENDING_TERMS_SQL).fetchall())
