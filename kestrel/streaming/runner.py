@@ -9,12 +9,13 @@ micro-batch the same way; readers merge them.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from kestrel.session import setting
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -83,17 +84,6 @@ def run_to_end(stream: DataFrame, checkpoint: str, sink=None, output_mode: str =
         raise query.exception()
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str):
-    """Within the block, the session's ``key`` has this value."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def listing_tasks(spark: SparkSession, tasks: int = 64):
     """Within the block, list many folders with at most ``tasks`` listing
     tasks (each lists a share of the folders) instead of one task per folder.
