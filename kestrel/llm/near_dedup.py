@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
 from kestrel.llm.ordering import broadcast_if_small, written
-from kestrel.llm.words import Words, mixed, squeezed, unsqueezed
+from kestrel.llm.words import Words, mixed, release_memory, squeezed, unsqueezed
 
 SHINGLE = 5
 # Documents that share LEVELS signature values at the head of a tree form a
@@ -59,12 +59,13 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return hashes, np.searchsorted(doc, np.arange(len(counts) + 1))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded size."""
     for batch in batches:
         rows = max(1, int(len(batch) * most_bytes / max(batch.nbytes, 1)))
         for first in range(0, len(batch), rows):
             yield batch.slice(first, rows)
+    release_memory()
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

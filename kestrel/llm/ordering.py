@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.session import run_folder
+from kestrel.session import run_folder, setting
+
+# Python gets rows in batches of about this size, however long their texts are.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -13,7 +16,8 @@ def written(df: DataFrame, job: str) -> DataFrame:
     later steps neither repeat its work nor depend on any executor's disk."""
     spark = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    with setting(spark, *BATCH_BYTES):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.ordering import written
 from kestrel.llm.wordwise import held
+from kestrel.llm.words import release_memory
 
 # Letters of other scripts that look like Latin ones, then digits and signs
 # that stand for letters.
@@ -72,6 +73,7 @@ class Lexicon:
             for batch in batches:
                 densities = self.densities(t.as_py() for t in batch)
                 yield pa.array([d / (d + self.threshold) for d in densities], pa.float64())
+            release_memory()
 
         return F.arrow_udf(run, "double")(text)
 
@@ -95,6 +97,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield counted(counts)
                 counts = (Counter(), Counter())
     yield counted(counts)
+    release_memory()
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_terms: int = 10_000,

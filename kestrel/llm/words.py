@@ -21,7 +21,7 @@ LOWER[65:91] += 32
 
 # Odd, so that its powers can be divided by modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
-SLICE = 4_000_000
+SLICE = 1_000_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -101,6 +101,12 @@ def range_cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return np.append(np.searchsorted(hashes, np.array(bounds, dtype=np.uint64)), len(hashes))
 
 
+def release_memory() -> None:
+    """Give back what Arrow holds for further batches. Python workers outlive
+    their tasks, so call it at a task's end."""
+    pa.default_memory_pool().release_unused()
+
+
 def squeezed(values: np.ndarray) -> bytes:
     """Numbers compressed with their first bytes together, then their second
     ones and so on, which suits small or similar numbers."""
