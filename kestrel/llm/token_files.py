@@ -12,20 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm import simple8b
-from kestrel.llm.wordwise import WordwiseEncoder, held
+from kestrel.llm.ordering import BATCH_BYTES
+from kestrel.llm.words import release_memory
+from kestrel.session import setting
 
 FILE_SCHEMA = ("file_no int, doc_id bigint, start_in_file bigint, n_tokens bigint, "
                "block_words binary, words binary")
 
 
-# Byte-level vocabularies write visible bytes as themselves and the others, in
-# order, as characters from U+0100 on.
-VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_CHARS = [chr(b) if b in VISIBLE else chr(256 + sum(c not in VISIBLE for c in range(b))) for b in range(256)]
-
-
 # Texts encoded together.
-PART = 500
+PART = 200
 
 
 def _text_encoder(tokenizer_json: str) -> Callable[[pa.Array], list[bytes]]:
@@ -35,15 +31,10 @@ def _text_encoder(tokenizer_json: str) -> Callable[[pa.Array], list[bytes]]:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    merge = tokenizer.model.tokenize
-    words = WordwiseEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, lambda piece: [
-        token.id for token in merge("".join(map(BYTE_CHARS.__getitem__, piece.encode())))], most=400_000)
-    opens = np.array([(tokenizer.id_to_token(i) or "").startswith(BYTE_CHARS[32]) for i in range(tokenizer.get_vocab_size())])
 
     def encode(texts: pa.Array) -> list[bytes]:
-        texts = [text or "" for text in texts.to_pylist()]
-        words.learn(texts, opens)
-        return list(map(words, texts))
+        found = tokenizer.encode_batch_fast([text or "" for text in texts.to_pylist()], add_special_tokens=False)
+        return [np.array(encoding.ids, dtype="<u4").tobytes() for encoding in found]
 
     return encode
 
@@ -55,10 +46,11 @@ def token_ids(spark: SparkSession, tokenizer_path: str) -> Callable[[Column], Co
         shared = spark.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = held(shared.value, lambda: _text_encoder(shared.value))
+        ids_of = _text_encoder(shared.value)
         for batch in batches:
             for first in range(0, len(batch), PART):
                 yield pa.array(ids_of(batch.slice(first, PART)), pa.binary())
+        release_memory()
 
     return lambda text: F.arrow_udf(encode, "binary")(text)
 
@@ -78,7 +70,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = held(shared.value, lambda: _text_encoder(shared.value))
+        ids_of = _text_encoder(shared.value)
         file_no, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, len(batch), PART):
@@ -96,9 +88,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
                     pa.array([b.astype("<u2").tobytes() for b in np.split(block_words, blocks[:-1])], pa.binary()),
                     pa.array([w.astype("<u8").tobytes() for w in np.split(words, cuts[:-1])], pa.binary()),
                 ], names=["file_no", "doc_id", "start_in_file", "n_tokens", "block_words", "words"])
+        release_memory()
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encode, FILE_SCHEMA).write.option("compression", "zstd").parquet(path))
+    rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    with setting(docs.sparkSession, *BATCH_BYTES):
+        rows.mapInArrow(encode, FILE_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
