@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import ACCESS_LOG_FIELDS, access_log_columns, access_log_ok, request_time
-from kestrel.operators.ranking import top_k
+from kestrel.operators.ranking import top_k, top_k_per_group
+from kestrel.operators.text import pane_start
 
 LINE_KEYS = ["source_file", "line_no"]
 
+# Summaries of one period (its start in epoch seconds): per item of a report, its
+# lines and the sum and extremes of their content sizes.
+SUMMARY = "period long, report string, item string, lines long, total decimal(38,0), low long, high long"
+HOUR = 3600
+
 
 def parse_access_logs(lines: DataFrame, on_error: str = "drop",
                       keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
@@ -140,7 +147,69 @@ def access_log_report(logs: DataFrame, more_than: int = 10, ips: int = 100,
     return size_rows.unionByName(codes).unionByName(busy).unionByName(top)
 
 
+def start_of(level: str, second: int) -> int:
+    """Start of the UTC hour, day or calendar month holding an epoch second."""
+    time = datetime.fromtimestamp(second, timezone.utc).replace(minute=0, second=0)
+    if level != "hour":
+        time = time.replace(hour=0)
+    return int((time.replace(day=1) if level == "month" else time).timestamp())
+
+
+def parts_of(level: str, start: int) -> list[int]:
+    """Starts of the hours of a day, or of the days of a month."""
+    step = HOUR if level == "day" else 24 * HOUR
+    end = start_of(level, start + int(timedelta(days=1 if level == "day" else 31).total_seconds()))
+    return list(range(start, end, step))
+
+
+def hourly_summaries(logs: DataFrame) -> DataFrame:
+    """Parsed lines with ``received_at`` as summaries per UTC hour (``SUMMARY``).
+    Lines without a time of arrival belong to no hour and are left out."""
+    def item(report: str, value: F.Column) -> F.Column:
+        return F.struct(F.lit(report).alias("report"), value.cast("string").alias("item"))
+
+    items = F.explode(F.array(item("content_size", F.lit(None)), item("response_code", F.col("response_code")),
+                              item("frequent_ip", F.col("ip_address")), item("top_endpoint", F.col("endpoint"))))
+    rows = logs.filter("received_at IS NOT NULL").select(
+        pane_start("received_at", HOUR).alias("period"), items.alias("i"), "content_size")
+    return _summary_types(rows.groupBy("period", "i.report", "i.item").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("content_size").cast("decimal(28,0)")).alias("total"),
+        F.min("content_size").alias("low"), F.max("content_size").alias("high")))
+
+
+def merged_summaries(parts: DataFrame, level: str) -> DataFrame:
+    """Summaries of shorter or equal periods added up per hour, day or month."""
+    days = F.floor(F.col("period") / (24 * HOUR)).cast("int")
+    starts = {"hour": F.col("period"), "day": days.cast("bigint") * 24 * HOUR,
+              "month": F.unix_date(F.trunc(F.date_from_unix_date(days), "month")).cast("bigint") * 24 * HOUR}
+    return _summary_types(parts.withColumn("period", starts[level]).groupBy("period", "report", "item").agg(
+        F.sum("lines").alias("lines"), F.sum("total").alias("total"),
+        F.min("low").alias("low"), F.max("high").alias("high")))
+
+
+def _summary_types(summaries: DataFrame) -> DataFrame:
+    return summaries.withColumn("total", F.col("total").cast("decimal(38,0)"))
+
+
+def summary_report(summaries: DataFrame, more_than: int = 10, k: int = 10) -> DataFrame:
+    """Size statistics, code counts, busy addresses and top endpoints of each
+    period, as ``(period_start, report, item, value)``."""
+    def rows(df: DataFrame) -> DataFrame:
+        return df.select(F.timestamp_seconds("period").alias("period_start"), "report", "item",
+                         F.col("lines").alias("value"))
+
+    def of(report: str) -> DataFrame:
+        return summaries.filter(F.col("report") == report)
+
+    sizes = of("content_size").select("period", "report", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("item"), value.alias("lines")) for name, value in (
+            ("avg", F.expr("total div lines")), ("min", F.col("low")), ("max", F.col("high")))])))
+    top = top_k_per_group(of("top_endpoint"), ["period"], [F.col("lines").desc(), F.col("item").asc()], k)
+    return (rows(sizes).unionByName(rows(of("response_code")))
+            .unionByName(rows(of("frequent_ip").filter(F.col("lines") > more_than))).unionByName(rows(top)))
+
+
 __all__ = ["ACCESS_LOG_FIELDS", "parse_access_logs", "quarantine_access_logs",
            "distinct_lines", "content_size_stats", "response_code_counts",
            "frequent_ips", "least_busy_frequent_ips", "top_endpoints",
-           "access_log_report"]
+           "access_log_report", "hourly_summaries", "merged_summaries", "summary_report"]

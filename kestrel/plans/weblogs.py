@@ -203,6 +203,27 @@ UNION ALL SELECT window_start, window_end, 'frequent_ip', ip_address, requests F
 UNION ALL SELECT window_start, window_end, 'top_endpoint', endpoint, requests FROM ({WINDOWED_TOP_ENDPOINTS_SQL})
 """
 
+_PERIODS = f"""
+SELECT level, date_trunc(level, received_at) AS period_start, p.*
+FROM ({_PARSED_ROWS.replace("{extra}", "received_at,")}) p, (VALUES ('hour'), ('day'), ('month')) l(level)
+"""
+
+ACCESS_LOG_ROLLUPS_SQL = f"""
+WITH lines AS ({_PERIODS}),
+sizes AS (SELECT level, period_start, CAST(trunc(sum(content_size) / count(*)) AS BIGINT) AS avg,
+                 min(content_size) AS min, max(content_size) AS max FROM lines GROUP BY ALL),
+ranked AS (SELECT level, period_start, endpoint, count(*) AS requests,
+                  row_number() OVER (PARTITION BY level, period_start ORDER BY count(*) DESC, endpoint) AS rank
+           FROM lines GROUP BY level, period_start, endpoint)
+SELECT level, period_start, 'content_size' AS report, item, value
+FROM sizes UNPIVOT (value FOR item IN (avg, min, max))
+UNION ALL SELECT level, period_start, 'response_code', CAST(response_code AS VARCHAR), count(*) FROM lines
+GROUP BY level, period_start, response_code
+UNION ALL SELECT level, period_start, 'frequent_ip', ip_address, count(*) FROM lines
+GROUP BY level, period_start, ip_address HAVING count(*) > 10
+UNION ALL SELECT level, period_start, 'top_endpoint', endpoint, requests FROM ranked WHERE rank <= 10
+"""
+
 LAND_ACCESS_LOGS_SQL = "SELECT value FROM (SELECT DISTINCT source_file, line_no, value FROM access_lines)"
 
 _TIMED_ROWS = f"""

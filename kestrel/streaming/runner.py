@@ -49,6 +49,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote earlier in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def start(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
           output_mode: str = "append", trigger: dict | None = None, name: str | None = None,
           fmt: str | None = None, path: str | None = None) -> StreamingQuery:
