@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from kestrel.llm.words import Words, range_cuts, text_blocks
+from kestrel.llm.words import Words, range_cuts, release_memory, text_blocks
 
 # Every number modulo the period is a difference of two cover positions.
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -33,6 +33,7 @@ class _Block:
     """The documents of one block, ordered by doc_id, then text."""
 
     def __init__(self, table: pa.Table, window: int, ranges: int):
+        release_memory()  # of the block before
         self.table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.window, self.ranges = window, ranges
         self.words = words = Words(self.table["text"])

@@ -97,6 +97,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield counted(counts)
                 counts = (Counter(), Counter())
     yield counted(counts)
+    del counts
     release_memory()
 
 

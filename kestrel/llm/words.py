@@ -6,6 +6,7 @@ feed and carriage return.
 
 from __future__ import annotations
 
+import ctypes
 from functools import lru_cache
 
 import numpy as np
@@ -102,9 +103,12 @@ def range_cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def release_memory() -> None:
-    """Give back what Arrow holds for further batches. Python workers outlive
-    their tasks, so call it at a task's end."""
+    """Give back what Arrow and the C library hold for further batches. Python
+    workers outlive their tasks, so call it at a task's end."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
 
 
 def squeezed(values: np.ndarray) -> bytes:
