@@ -94,46 +94,57 @@ class _Block:
     def ask_words(self) -> pa.Table:
         counts = np.bincount(self.token[self.learns], minlength=len(self.keys))
         counts[self.keys == BEGIN] = self.train.sum()
-        return self.ask(WORDS, self.keys, counts)
+        # The lowest bit tells that a text outside training has the word.
+        outside = np.zeros(len(self.keys), dtype=bool)
+        outside[self.token[~self.learns]] = outside[self.history[~self.learns]] = True
+        return self.ask(WORDS, self.keys, counts * 2 + outside)
 
     def know_words(self) -> None:
-        self.count, totals = self.answer(WORDS, self.keys, np.zeros(len(self.keys), np.int64))
+        packed, totals = self.answer(WORDS, self.keys, np.zeros(len(self.keys), np.int64))
+        self.count, outside = packed >> 1, (packed & 1).astype(bool)
         self.n_tokens, self.n_words = int(totals[0]), int(totals[1])
         factors, held = discounts(totals[2:]), totals[2:2 + DISCOUNTED]
         # One occurrence more than seen is kept for words that training lacks.
         self.alone = discounted(self.count, factors) / (self.n_tokens + 1)
         self.unknown = (1 + ((1 - factors[1:]) * np.arange(1, DISCOUNTED + 1) * held).sum()) / (self.n_tokens + 1)
         self.alone[self.count == 0] = self.unknown
-        # A pair can occur twice only if both of its words do.
-        often = self.count >= 2
-        self.may_repeat = often[self.token] & often[self.history]
-        pair = mixed(self.keys[self.history[self.may_repeat]] * np.uint64(3) + self.keys[self.token[self.may_repeat]])
+        # Other texts can need a pair of training only if each of its words occurs
+        # twice there or also outside. Any other pair occurs once, in this block.
+        self.wanted = (self.count >= 2) | (self.count == 1) & outside
+        self.asked = self.wanted[self.token] & self.wanted[self.history]
+        self.asked[0] = True  # every block gets the totals of pairs
+        self.only_here = self.learns & ~self.asked
+        pair = mixed(self.keys[self.history[self.asked]] * np.uint64(3) + self.keys[self.token[self.asked]])
         pair &= np.uint64(2 ** 64 - 2 ** (64 - PAIR_BITS))
         self.pairs, self.first, self.pair = np.unique(pair, return_index=True, return_inverse=True)
 
     def ask_pairs(self) -> pa.Table:
-        own = np.bincount(self.pair[self.learns[self.may_repeat]], minlength=len(self.pairs)).astype(np.int32)
+        own = np.bincount(self.pair[self.learns[self.asked]], minlength=len(self.pairs)).astype(np.int32)
         rows = self.ask(PAIRS, self.pairs, own)
-        # Pairs left out occur once; the table needs their number.
-        once = int((self.learns & ~self.may_repeat).sum())
+        # The table needs the number of pairs that it doesn't hold.
+        once = int(self.only_here.sum())
         return pa.concat_tables([rows, pa.table({
             "step": pa.array([PAIRS], pa.int32()), "block": pa.array([-1], pa.int32()),
             "range": pa.array([self.number % self.ranges], pa.int32()), "n": pa.array([once], pa.int32()),
             "hashes": pa.array([None], pa.binary()), "values": pa.array([None], pa.binary())})])
 
     def know_pairs(self) -> None:
-        """Probability of each stored pair: those of words that occur at least twice."""
+        """Probability of each pair of training, given its first word."""
         packed, totals = self.answer(PAIRS, self.pairs, np.zeros(len(self.pairs), np.int32))
         counts, self.counts_here = packed >> 1, (packed & 1).astype(bool)
-        at = np.flatnonzero(self.may_repeat)[self.first]
+        at = np.flatnonzero(self.asked)[self.first]
         self.pair_history, self.pair_word = self.history[at], self.token[at]
-        self.given = discounted(counts, discounts(totals[2:])) / (self.count[self.pair_history] + 1)
-        self.histories = np.flatnonzero((self.count >= 2) & (self.keys != END))
+        factors = discounts(totals[2:])
+        self.given = discounted(counts, factors) / (self.count[self.pair_history] + 1)
+        self.given_here = factors[1] / (self.count[self.history[self.only_here]] + 1)
+        self.histories = np.flatnonzero(self.wanted & (self.keys != END))
 
     def ask_histories(self) -> pa.Table:
         stored = self.counts_here & (self.given > 0)
-        sums = np.column_stack([np.bincount(self.pair_history[stored], weights[stored], len(self.keys))
-                                for weights in (self.given, self.alone[self.pair_word])])
+        history = np.concatenate((self.pair_history[stored], self.history[self.only_here]))
+        word = np.concatenate((self.pair_word[stored], self.token[self.only_here]))
+        given = np.concatenate((self.given[stored], self.given_here))
+        sums = np.column_stack([np.bincount(history, weights, len(self.keys)) for weights in (given, self.alone[word])])
         return self.ask(HISTORIES, self.keys[self.histories], sums[self.histories])
 
     def score(self) -> pa.Table:
@@ -142,7 +153,8 @@ class _Block:
         backoff[self.histories] = (1 - taken[:, 0]) / (1 - taken[:, 1])
         chance = backoff[self.history] * self.alone[self.token]
         given = self.given[self.pair]
-        chance[np.flatnonzero(self.may_repeat)[given > 0]] = given[given > 0]
+        chance[np.flatnonzero(self.asked)[given > 0]] = given[given > 0]
+        chance[self.only_here] = self.given_here
         n, count = len(self.lengths), self.count[self.token]
         base = np.log10((count + 1) / (self.n_tokens + self.n_words + 1))
         return pa.table({
@@ -166,12 +178,16 @@ def _table_range(questions: pa.Table) -> pa.Table:
         pairs = values.reshape(-1, 2)
         out = np.column_stack([np.bincount(of, pairs[:, k], len(keys)) for k in (0, 1)])[of]
     else:
+        if step == WORDS:
+            outside, values = np.bincount(of, values & 1, len(keys)) > 0, values >> 1
         sums = np.bincount(of, values, len(keys)).astype(kind[step])
         seen = sums[keys != BEGIN]
         totals = np.concatenate(([seen.sum(), (seen > 0).sum()], [(seen == r).sum() for r in range(1, DISCOUNTED + 2)]))
         totals[2] += once
         out = sums[of]
-        if step == PAIRS:  # the lowest bit tells one block to count the pair for its history
+        if step == WORDS:
+            out = out * 2 + outside[of]
+        else:  # the lowest bit tells one block to count the pair for its history
             out = out * 2
             out[first] += 1
     parts = np.split(out, np.cumsum([r["n"] for r in rows])[:-1]) if rows else []
@@ -197,11 +213,10 @@ def score_documents(docs: DataFrame, train: str) -> DataFrame:
     boolean column ``train`` is true.
 
     Tokens are words with A-Z in lower case, then one end token per text; a
-    null text is empty. A pair of words that each occur at least twice has its
-    Good-Turing discounted share of its first word's occurrences, if training
-    has it; any other falls back to
-    the second word's own discounted share, times the weight that makes the
-    first word's followers sum to one. All words that training lacks count as
+    null text is empty. A pair of words that training has, be it once, has its
+    Good-Turing discounted share of its first word's occurrences; any other
+    falls back to the second word's own discounted share, times the weight that
+    makes the first word's followers sum to one. All words that training lacks count as
     one unknown word.
 
     Returns doc_id, trained_on, n_tokens, n_known (tokens that training has),

@@ -153,7 +153,7 @@ def test_language_model_matches_a_plain_one(spark):
     rng = random.Random(8)
     words = "the a of cat dog runs sleeps red blue over".split()
     texts = [" ".join(rng.choices(words, range(10, 0, -1), k=rng.choice([0, 2, 9, 30]))) for _ in range(120)]
-    texts += ["the zebra runs", "a yak a", "The CAT unseen word", "", None]
+    texts += ["the zebra runs", "a yak a", "The CAT unseen word", "", None, "the zebra runs a yak zebra"]
     train = [i % 7 != 2 and i < 122 for i in range(len(texts))]
     frame = spark.createDataFrame([(i, t, k) for i, (t, k) in enumerate(zip(texts, train))], "doc_id long, text string, train boolean")
     got = {r["doc_id"]: r for r in katz.score_documents(frame, "train").collect()}
@@ -171,7 +171,7 @@ def test_language_model_matches_a_plain_one(spark):
 
     alone = {w: share(single, n) / (total + 1) for w, n in single.items()}
     unknown = 1 - sum(alone.values())
-    given = {pair: share(pairs, n) / (seen[pair[0]] + 1) for pair, n in pairs.items() if min(seen[w] for w in pair) >= 2}
+    given = {pair: share(pairs, n) / (seen[pair[0]] + 1) for pair, n in pairs.items()}
 
     def chance(history, word):
         if (history, word) in given:
