@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import loyalty as ops
 from kestrel.plans import loyalty as plans
+from kestrel.session import setting
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -90,3 +91,10 @@ def test_items_subset_table_is_replaced(spark, sf001):
     items = spark.read.parquet(f"{sf001}/item_categories.parquet")
     first = plans.run_items_subset(spark, items, "items_subset_t").count()
     assert plans.run_items_subset(spark, items, "items_subset_t").count() == first
+
+
+@pytest.mark.parametrize("query", [plans.loyal_customer_log, plans.loyal_customer_export_rows])
+def test_loyal_log_is_streamed_and_not_sorted(spark, sf0001, query):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
