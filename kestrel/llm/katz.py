@@ -94,10 +94,11 @@ class _Block:
     def ask_words(self) -> pa.Table:
         counts = np.bincount(self.token[self.learns], minlength=len(self.keys))
         counts[self.keys == BEGIN] = self.train.sum()
-        # The lowest bit tells that a text outside training has the word.
+        # The lowest bit tells that a text outside training has the word, which
+        # matters, and is sent, only for words that training has at most once.
         outside = np.zeros(len(self.keys), dtype=bool)
         outside[self.token[~self.learns]] = outside[self.history[~self.learns]] = True
-        return self.ask(WORDS, self.keys, counts * 2 + outside)
+        return self.ask(WORDS, self.keys, counts * 2 + (outside & (counts < 2)))
 
     def know_words(self) -> None:
         packed, totals = self.answer(WORDS, self.keys, np.zeros(len(self.keys), np.int64))
@@ -186,7 +187,7 @@ def _table_range(questions: pa.Table) -> pa.Table:
         totals[2] += once
         out = sums[of]
         if step == WORDS:
-            out = out * 2 + outside[of]
+            out = out * 2 + (outside & (sums == 1))[of]
         else:  # the lowest bit tells one block to count the pair for its history
             out = out * 2
             out[first] += 1
