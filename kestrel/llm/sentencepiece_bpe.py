@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.wordwise import SPLIT_PATTERN, WordwiseEncoder, held
+from kestrel.llm.words import release_memory
+from kestrel.llm.wordwise import SPLIT_PATTERN, WordwiseEncoder, as_binary, held, text_slices
 
 # Byte b stands in the model as the character U+0100 + b: no white space, no
 # control characters, and none that sentencepiece treats specially.
@@ -76,7 +79,16 @@ def _word_encoder(rank_file: bytes) -> WordwiseEncoder:
         rank = ranks.get(raw)
         return model.encode("".join(map(BYTE_CHARS.__getitem__, raw))) if rank is None else [rank]
 
-    return WordwiseEncoder(lambda text: [i for piece in pattern.findall(text) for i in encode_piece(piece)], encode_piece)
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, ends = array("I"), [0]
+        for word in words.cast(pa.string()).to_pylist():
+            whole = word.removeprefix(" ").isalpha()
+            for piece in [word] if whole else pattern.findall(word):
+                ids.extend(encode_piece(piece))
+            ends.append(len(ids))
+        return np.array(ids, dtype=np.uint32), np.array(ends[:-1]), np.diff(ends)
+
+    return WordwiseEncoder(encode)
 
 
 class ByteBpe:
@@ -95,9 +107,11 @@ class ByteBpe:
         shared = self._file
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids = held(shared.value, lambda: _word_encoder(shared.value))
+            encoded = held(shared.value, lambda: _word_encoder(shared.value))
             for batch in batches:
-                yield pa.array([ids(t.as_py() or "") for t in batch], pa.binary())
+                for first, count in text_slices(batch):
+                    yield as_binary(*encoded(batch.slice(first, count)))
+            release_memory()
 
         return F.arrow_udf(run, "binary")(text)
 
@@ -107,7 +121,9 @@ class ByteBpe:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = read_ranks(shared.value)
             for batch in batches:
-                yield pa.array([b"".join(map(tokens.__getitem__, memoryview(i.as_py() or b"").cast("I")))
-                                for i in batch], pa.binary())
+                for first, count in text_slices(batch):
+                    yield pa.array([b"".join(map(tokens.__getitem__, memoryview(i.as_py() or b"").cast("I")))
+                                    for i in batch.slice(first, count)], pa.binary())
+            release_memory()
 
         return F.arrow_udf(run, "binary")(ids)

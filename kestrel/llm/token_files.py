@@ -2,57 +2,71 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm import simple8b
 from kestrel.llm.ordering import BATCH_BYTES
 from kestrel.llm.words import release_memory
+from kestrel.llm.wordwise import VISIBLE, WHITE, WordwiseEncoder, text_bytes, text_slices
 from kestrel.session import setting
 
 FILE_SCHEMA = ("file_no int, doc_id bigint, start_in_file bigint, n_tokens bigint, "
                "block_words binary, words binary")
 
 
-# Texts encoded together.
-PART = 200
-
-
-def _text_encoder(tokenizer_json: str) -> Callable[[pa.Array], list[bytes]]:
-    """Encodes texts, as many little-endian unsigned 32-bit ids each as it takes; a null text as none."""
+def text_encoder(tokenizer_json: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Encodes texts: all their ids laid end to end, and how many each has. A null text has none."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
-    def encode(texts: pa.Array) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([text or "" for text in texts.to_pylist()], add_special_tokens=False)
-        return [np.array(encoding.ids, dtype="<u4").tobytes() for encoding in found]
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.array([len(ids) for ids in found], dtype=np.int64)
+        return np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths
 
-    return encode
+    parts = json.loads(tokenizer_json)
+    splits = parts.get("pre_tokenizer") or {}
+    if (splits.get("type") != "ByteLevel" or not splits.get("use_regex", True) or splits.get("add_prefix_space")
+            or parts.get("normalizer")):
+        return lambda texts: encode([text or "" for text in texts.to_pylist()])  # words may depend on their neighbours
 
+    # A token of a byte-level vocabulary has one character for each byte.
+    sizes = np.zeros(tokenizer.get_vocab_size() + 1, dtype=np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        sizes[i] = len(token)
 
-def token_ids(spark: SparkSession, tokenizer_path: str) -> Callable[[Column], Column]:
-    """A column function from texts to their ids, four little-endian bytes
-    each. A null text has none."""
-    with open(tokenizer_path, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+    def encode_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # Words that begin with white space and end visibly are one text, which costs less than a text each.
+        data, offsets = text_bytes(words)
+        chained = WHITE[data[offsets[:-1]]] & VISIBLE[data[offsets[1:] - 1]]
+        chain_bytes, ends = text_bytes(words.filter(pa.array(chained)))
+        ids, lengths = encode([chain_bytes.tobytes().decode(), *words.filter(pa.array(~chained)).cast(pa.string()).to_pylist()])
+        counts = np.empty(len(words), dtype=np.int64)
+        counts[chained] = np.diff(np.searchsorted(np.cumsum(sizes[ids[:lengths[0]]]), ends, side="right"))
+        counts[~chained] = lengths[1:]
+        order = np.argsort(~chained, kind="stable")
+        starts = np.empty_like(counts)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return ids, starts, counts
+
+    return WordwiseEncoder(encode_words)
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = _text_encoder(shared.value)
-        for batch in batches:
-            for first in range(0, len(batch), PART):
-                yield pa.array(ids_of(batch.slice(first, PART)), pa.binary())
-        release_memory()
 
-    return lambda text: F.arrow_udf(encode, "binary")(text)
+def with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of texts and their numbers, with ``end_id`` after each text."""
+    return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
@@ -67,17 +81,15 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _text_encoder(shared.value)
+        encoded = text_encoder(shared.value)
         file_no, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, len(batch), PART):
-                part = batch.slice(first, PART)
-                ids = [i + end for i in ids_of(part["text"])]
-                lengths = np.array([len(i) // 4 for i in ids])
-                words, block_words = simple8b.pack(np.frombuffer(b"".join(ids), "<u4"), lengths)
+            for first, count in text_slices(batch["text"]):
+                part = batch.slice(first, count)
+                ids, lengths = with_end(*encoded(part["text"]), end_id)
+                words, block_words = simple8b.pack(ids, lengths)
                 blocks = np.cumsum(-(-lengths // simple8b.BLOCK))
                 cuts = np.concatenate(([0], np.cumsum(block_words)))[blocks]
                 starts = start + np.cumsum(lengths) - lengths

@@ -1,29 +1,35 @@
-"""Faster exact tokenizing of long texts by remembering words.
+"""Faster exact tokenizing of texts by encoding each distinct word once.
 
-Byte-level BPE vocabularies split a text by a pattern before they merge, and
-that pattern always splits before a single space between two visible
-characters. So a text can be cut there, and the ids of each part, which
-repeat a great deal, can be remembered.
+Byte-level BPE vocabularies split a text by a pattern before they merge. No
+match of that pattern holds a visible character followed by white space, a
+letter followed by another sign, or a digit followed by one. So a text can be
+cut there, and its parts, which repeat a great deal, give the same ids alone.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterator
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 T = TypeVar("T")
 
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Longer words are rare and not remembered.
-LONGEST_WORD = 40
-
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_BYTES = np.arange(256)
+_LETTER = (_BYTES >= 65) & (_BYTES <= 90) | (_BYTES >= 97) & (_BYTES <= 122)
+_DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
+WHITE = np.isin(_BYTES, [9, 10, 13, 32])
+# Bytes that end a visible character for certain: the last bytes of white space beyond ASCII are left out.
+VISIBLE = ((_BYTES > 32) & (_BYTES < 127) | (_BYTES >= 0x80) & (_BYTES < 0xC0)
+           & ~np.isin(_BYTES, [*range(0x80, 0x8B), 0x85, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]))
+# A text is cut between two bytes whose entries here share a bit.
+_BEFORE = (_LETTER * 1 + _DIGIT * 2 + VISIBLE * 4).astype(np.uint8)
+_AFTER = ((_BYTES < 128) * (~_LETTER * 1 + ~_DIGIT * 2) + WHITE * 4).astype(np.uint8)
 
 
 _held: dict = {}
@@ -38,75 +44,77 @@ def held(key: Hashable, build: Callable[[], T]) -> T:
     return _held[key]
 
 
-class WordwiseEncoder(dict):
-    """Maps texts to ids, as unsigned 32-bit integers.
+def text_slices(texts: pa.Array, size: int = 2_000_000) -> Iterator[tuple[int, int]]:
+    """First text and number of texts of slices of about ``size`` bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    firsts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+    yield from zip(firsts.tolist(), np.diff(firsts, append=len(texts)).tolist())
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls laid end to end, and where each begins and the last ends."""
+    texts = texts.cast(pa.binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
+    return data[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts, none of them empty, and which of them each text
+    begins with; a last entry holds their number. A null text has none."""
+    data, offsets = text_bytes(pc.fill_null(texts, ""))
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[1:-1] = _BEFORE[data[:-1]] & _AFTER[data[1:]] != 0
+    cut[offsets] = True
+    bounds = np.flatnonzero(cut).astype(np.int32)
+    parts = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return parts, np.searchsorted(bounds, offsets)
+
+
+class WordwiseEncoder:
+    """Maps texts to ids, as unsigned 32-bit integers laid end to end, and the
+    number of ids of each text.
 
-    ``encode`` gives the ids of any text, ``encode_piece`` those of a text that
-    the split pattern leaves whole. As a dictionary, it holds the ids of
-    words: under ``word`` those of a space and the word, under a space and
-    ``word`` those of the word alone. Once half of ``most`` words are held, they
-    become the older ones; those not asked for until it happens again are
-    forgotten. So memory is bounded, and frequent words stay.
+    ``encode`` does so for words as ``split_words`` gives them; it returns ids,
+    and where the ids of each word begin and how many they are. Words are
+    remembered until they take ``most`` bytes; then the encoder begins anew.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]],
-                 most: int = 600_000):
-        super().__init__()
-        self.encode, self.encode_piece, self.most = encode, encode_piece, most
-        self.older: dict[str, bytes] = {}
-
-    def learn(self, texts: Iterable[str], opens: np.ndarray) -> None:
-        """Encode the words that these texts are first to hold, all in one call.
-
-        ``opens`` tells of each id whether its token begins with a space; the
-        first token of a space and a word does, and no other.
-        """
-        new = set().union(*[text.split(" ") for text in texts]).difference(self)
-        new = [w for w in new if w not in self.older and 0 < len(w) <= LONGEST_WORD
-               and not (w[0].isspace() or w[-1].isspace())]
-        if not new:
-            return
-        ids = np.array(self.encode(" " + " ".join(new)), dtype="<u4")
-        starts = np.flatnonzero(opens[ids])
-        if len(starts) == len(new):
-            raw, ends = ids.tobytes(), (4 * np.append(starts[1:], len(ids))).tolist()
-            for word, start, end in zip(new, (4 * starts).tolist(), ends):
-                self._keep(word, raw[start:end])
-
-    def _keep(self, word: str, ids: bytes) -> None:
-        if len(self) >= self.most // 2:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-
-    def __missing__(self, word: str) -> bytes:
-        if word == "" or word == " " or word[-1].isspace() or word.lstrip(" ")[0].isspace():
-            raise ValueError("white space here belongs to a longer run")
-        text = word[1:] if word[0] == " " else " " + word
-        letters = text.lstrip(" ")
-        known = self.older.get(word)
-        if known:
-            ids = known
-        elif letters.isalpha():
-            ids = array("I", self.encode_piece(text)).tobytes()
-        elif letters[-1] in ".,!" and letters[:-1].isalpha():  # the pattern cuts letters from signs
-            ids = self[word[:-1]] + array("I", self.encode_piece(letters[-1])).tobytes()
-        else:
-            ids = array("I", self.encode(text)).tobytes()
-        if len(word) <= LONGEST_WORD:
-            self._keep(word, ids)
-        return ids
-
-    def __call__(self, text: str) -> bytes:
-        if not text:
-            return b""
-        words = text.split(" ")
-        words[0] = " " + words[0]
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except ValueError:
-            pass
-        parts = LONE_SPACE.split(text)
-        return b"".join(array("I", self.encode(" " + part if k else part)).tobytes()
-                        if part[0].isspace() or part[-1].isspace() else self[part if k else " " + part]
-                        for k, part in enumerate(parts))
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]], most: int = 6_000_000):
+        self.encode, self.most = encode, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.binary())
+        self.ids, self.starts, self.counts = (np.empty(0, kind) for kind in (np.uint32, np.int64, np.int64))
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, starts, counts = self.encode(words)
+        self.starts = np.concatenate((self.starts, starts + len(self.ids)))
+        self.counts = np.concatenate((self.counts, counts))
+        self.ids = np.concatenate((self.ids, ids.astype(np.uint32)))
+        self.words = pa.concat_arrays([self.words, words])
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts, first = split_words(texts)
+        coded = parts.dictionary_encode()
+        place = pc.fill_null(pc.index_in(coded.dictionary, value_set=self.words), -1).to_numpy().copy()
+        new = place < 0
+        if new.any():
+            place[new] = len(self.words) + np.arange(new.sum())
+            self._learn(coded.dictionary.filter(pa.array(new)))
+        of_part = place[coded.indices.to_numpy()]
+        counts = self.counts[of_part]
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        ids = self.ids[np.repeat(self.starts[of_part] - ends[:-1], counts) + np.arange(ends[-1])]
+        if self.words.nbytes > self.most:
+            self._forget()
+        return ids, np.diff(ends[first])
+
+
+def as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary value for each text: its ids, four little-endian bytes each."""
+    offsets = np.concatenate(([0], 4 * np.cumsum(lengths))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets),
+                                                             pa.py_buffer(np.ascontiguousarray(ids, "<u4"))])

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kestrel.llm import (embedding_dedup, katz, line_quality, near_dedup, packing, sharding, simple8b,
@@ -215,3 +216,21 @@ def test_lexicon_sees_through_disguise():
     lexicon = toxicity.Lexicon({" idiot": 5.0}, {" idiotes "})
     found = list(lexicon.densities(iter(["you 1d10t", "yоu idiоt", "idiotes", "fine", "", None])))
     assert [d > 0 for d in found] == [True, True, False, False, False, False]
+
+
+def test_batches_hold_every_token_of_long_texts_once(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [*made_up_texts(), "same", "same"]
+    frame = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    packed = packing.pack_documents(frame, path, 7, max_length=50, buckets=3, batch_tokens=200)
+    # The rows that are sorted and numbered hold keys and lengths, not a second copy of the tokens.
+    numbered = [file for file in packed.inputFiles() if "/numbering/" in file]
+    assert numbered and "ids" not in spark.read.parquet(*numbered).columns
+    rows = packed.orderBy("doc_id", "n_tokens", "piece_start").collect()
+    assert all(len(r["ids"]) == 4 * r["piece_length"] <= 4 * r["padded_length"] for r in rows)
+    whole = Tokenizer.from_file(path)
+    want = Counter(i for t in texts for i in [*whole.encode(t or "", add_special_tokens=False).ids, 7])
+    assert Counter(i for r in rows for i in np.frombuffer(r["ids"], "<u4").tolist()) == want
+    places = Counter((r["padded_length"], r["batch"], r["row_in_batch"]) for r in rows)
+    assert max(places.values()) == 1 and all(length * (row + 1) <= 200 for length, _, row in places)
