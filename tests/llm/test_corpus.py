@@ -234,3 +234,22 @@ def test_batches_hold_every_token_of_long_texts_once(spark):
     assert Counter(i for r in rows for i in np.frombuffer(r["ids"], "<u4").tolist()) == want
     places = Counter((r["padded_length"], r["batch"], r["row_in_batch"]) for r in rows)
     assert max(places.values()) == 1 and all(length * (row + 1) <= 200 for length, _, row in places)
+
+
+def test_words_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng = random.Random(3)
+    signs = "aB1é \n\t  .,'sd-　\xa0ñ中\x1c\x85́²🙂\r"
+    texts = ["".join(rng.choices(signs, k=rng.randrange(25))) for _ in range(5000)] + ["a<|endoftext|>b", None]
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    want = [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    with open(path, encoding="utf-8") as file:
+        encode = token_files.text_encoder(file.read())
+    calls = []
+    learn, encode.encode = encode.encode, lambda words: calls.append(len(words)) or learn(words)
+    for _ in range(2):  # the second time every word is known
+        ids, lengths = encode(pa.array(texts))
+        assert lengths.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+    assert len(calls) == 1
