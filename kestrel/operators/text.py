@@ -11,7 +11,9 @@ per pane and token instead of one per window and token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import space_tokens
@@ -19,6 +21,8 @@ from kestrel.operators.ranking import top_k_per_group, with_sequence
 from kestrel.session import checkpoint_root
 
 LINE_KEYS = ["partition", "offset"]
+# Tasks that the tokens of one span of time are spread over.
+SHARES = 8
 
 
 def line_tokens(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -91,7 +95,7 @@ def coarser_panes(counts: DataFrame, seconds: int) -> DataFrame:
             .agg(F.sum("occurrences").alias("occurrences")))
 
 
-def windows_from_panes(counts: DataFrame, length: int, slide: int, bucket: int = 86400) -> DataFrame:
+def windows_from_panes(counts: DataFrame, length: int, slide: int, bucket: int | None = None) -> DataFrame:
     """Token counts per sliding window ``[start, start + length)``, windows
     starting at multiples of ``slide``, from pane counts whose pane size is
     ``slide``; a pane counts in the ``length / slide`` windows holding it.
@@ -102,20 +106,24 @@ def windows_from_panes(counts: DataFrame, length: int, slide: int, bucket: int =
     window start up to the next point, so each (window, token) row is
     produced once, without summing expanded rows. Points are grouped by
     token and by ``bucket`` (a span of window starts, a multiple of
-    ``slide``): a pane near a bucket edge is given to both buckets whose
-    windows reach it, so every bucket is computed on its own and a frequent
-    token is split by time.
+    ``slide``; 1800 of them unless given): a pane near a bucket edge is given
+    to both buckets whose windows reach it, so every bucket is computed on its
+    own and a frequent token is split by time. Panes are exchanged once, by
+    bucket and ``SHARES`` of its tokens, so few tasks hold rows of one window
+    and few rows are left to exchange when the windows are ranked.
     """
+    bucket = bucket or 1800 * slide
     first = F.col("pane") - (length - slide)
     copies = F.sequence(F.floor(first / bucket).cast("bigint"), F.floor(F.col("pane") / bucket).cast("bigint"))
-    placed = counts.select("token", "pane", "occurrences", F.explode(copies).alias("_bucket"))
+    placed = counts.select("token", "pane", "occurrences", F.explode(copies).alias("_bucket"),
+                           F.pmod(F.xxhash64("token"), F.lit(SHARES)).alias("_share")).repartition("_bucket", "_share")
     enter = F.greatest(first, F.col("_bucket") * bucket)
     leave = F.least(F.col("pane"), (F.col("_bucket") + 1) * bucket - slide) + slide
-    points = placed.select("token", "_bucket", F.explode(F.array(
+    points = placed.select("token", "_bucket", "_share", F.explode(F.array(
         F.struct(enter.alias("at"), F.col("occurrences").alias("change")),
         F.struct(leave.alias("at"), (-F.col("occurrences")).alias("change")))).alias("p")
-    ).groupBy("token", "_bucket", "p.at").agg(F.sum("p.change").alias("change"))
-    w = Window.partitionBy("token", "_bucket").orderBy("at")
+    ).groupBy("token", "_bucket", "_share", "p.at").agg(F.sum("p.change").alias("change"))
+    w = Window.partitionBy("token", "_bucket", "_share").orderBy("at")
     runs = points.select(
         "token", "at",
         F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("occurrences"),
@@ -154,15 +162,18 @@ def trending_report(panes: DataFrame, pane_lines: DataFrame, length: int = 60, s
     trending = windowed_top_terms(windows_from_panes(panes, length, slide), k)
     batch = windowed_top_terms(windows_from_panes(panes, slide, slide), k)
     messages = interval_counts(pane_lines, slide)
-    cols = ["report", "window_start", "window_end", "rank", "token", "value"]
-    return (trending.select(F.lit("trending").alias("report"), "window_start", "window_end", "rank", "token",
-                            F.col("occurrences").alias("value"))
-            .unionByName(batch.select(F.lit("batch").alias("report"), "window_start", "window_end", "rank",
-                                      "token", F.col("occurrences").alias("value")))
-            .unionByName(trending.filter(F.col("rank") == 1).select(
-                F.lit("distinct").alias("report"), "window_start", "window_end", F.lit(0).alias("rank"),
-                F.lit(None).cast("string").alias("token"), F.col("distinct_tokens").alias("value")))
-            .unionByName(messages.select(
-                F.lit("messages").alias("report"), "window_start", "window_end", F.lit(0).alias("rank"),
-                F.lit(None).cast("string").alias("token"), F.col("messages").alias("value")))
-            .select(*cols))
+
+    def entry(report: str, rank: Column, token: Column, value: str) -> Column:
+        return F.struct(F.lit(report).alias("report"), rank.alias("rank"), token.alias("token"), F.col(value).alias("value"))
+
+    # A window's first row also gives its number of tokens, so the windows are ranked once for both.
+    none = F.lit(None).cast("string")
+    top = entry("trending", F.col("rank"), F.col("token"), "occurrences")
+    distinct = entry("distinct", F.lit(0), none, "distinct_tokens")
+    entries = [(trending, F.explode(F.when(F.col("rank") == 1, F.array(top, distinct)).otherwise(F.array(top)))),
+               (batch, entry("batch", F.col("rank"), F.col("token"), "occurrences")),
+               (messages, entry("messages", F.lit(0), none, "messages"))]
+    return reduce(DataFrame.unionByName, [
+        rows.select("window_start", "window_end", found.alias("_entry")).select(
+            "_entry.report", "window_start", "window_end", "_entry.rank", "_entry.token", "_entry.value")
+        for rows, found in entries])

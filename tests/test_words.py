@@ -125,3 +125,12 @@ def test_every_batch_reports_trending_terms(spark, tmp_path, sf0001):
     assert len(os.listdir(tmp_path / "trending" / "reports")) >= 4
     assert_same(sink.latest(spark).select("window_start", "window_end", "rank", "token", "occurrences", "distinct_tokens"),
                 duck(sf0001).execute(plans.TRENDING_TERMS_SQL).fetchall())
+
+
+def test_trending_report_ranks_sliding_windows_once(spark):
+    panes = spark.createDataFrame([(0, "a", 2), (2, "b", 1)], "pane long, token string, occurrences long")
+    report = ops.trending_report(panes, spark.createDataFrame([(0, 1)], "pane long, messages long"), length=4)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [row_number()") == 2  # sliding windows and intervals
+    distinct = {r["window_start"].timestamp(): r["value"] for r in report.filter("report = 'distinct'").collect()}
+    assert sorted(distinct.values()) == [1, 1, 2]
