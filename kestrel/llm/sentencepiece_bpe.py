@@ -109,9 +109,9 @@ class ByteBpe:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoded = held(shared.value, lambda: _word_encoder(shared.value))
             for batch in batches:
-                for first, count in text_slices(batch):
+                for first, count in text_slices(batch, 1_000_000):
                     yield as_binary(*encoded(batch.slice(first, count)))
-            release_memory()
+                    release_memory()
 
         return F.arrow_udf(run, "binary")(text)
 
@@ -124,6 +124,6 @@ class ByteBpe:
                 for first, count in text_slices(batch):
                     yield pa.array([b"".join(map(tokens.__getitem__, memoryview(i.as_py() or b"").cast("I")))
                                     for i in batch.slice(first, count)], pa.binary())
-            release_memory()
+                    release_memory()
 
         return F.arrow_udf(run, "binary")(ids)

@@ -104,7 +104,8 @@ def range_cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
 
 def release_memory() -> None:
     """Give back what Arrow and the C library hold for further batches. Python
-    workers outlive their tasks, so call it at a task's end."""
+    workers outlive their tasks, so call it at a task's end, or after each slice
+    of texts where slices need much."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
     if trim:

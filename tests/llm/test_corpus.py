@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kestrel.llm import (embedding_dedup, katz, line_quality, near_dedup, packing, sharding, simple8b,
+from kestrel.llm import (embedding_dedup, katz, line_quality, near_dedup, packing, sentencepiece_bpe, sharding, simple8b,
                          substring_dedup, token_files, toxicity)
 from kestrel.llm.sentencepiece_bpe import ByteBpe
 from kestrel.llm.wordwise import SPLIT_PATTERN
@@ -253,3 +253,12 @@ def test_words_give_the_ids_of_whole_texts():
         ids, lengths = encode(pa.array(texts))
         assert lengths.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
     assert len(calls) == 1
+
+
+def test_byte_bpe_gives_memory_back_after_each_slice(spark, monkeypatch):
+    released = []
+    monkeypatch.setattr(sentencepiece_bpe, "release_memory", lambda: released.append(1))
+    monkeypatch.setattr(sentencepiece_bpe.F, "arrow_udf", lambda run, kind: lambda column: run)
+    bpe = sentencepiece_bpe.ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ids = list(bpe.encode(None)(iter([pa.array(["some words " * 50_000] * 6)])))
+    assert len(released) == len(ids) > 1
