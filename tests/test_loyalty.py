@@ -98,3 +98,14 @@ def test_loyal_log_is_streamed_and_not_sorted(spark, sf0001, query):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_loyal_log_holds_no_task_input_in_memory(spark, sf0001):
+    """Rows are written to their partitions at once, however many partitions the session asks for."""
+    with setting(spark, "spark.sql.shuffle.partitions", "1000"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        log = plans.loyal_customer_log(spark, sf0001)
+        plan = log._jdf.queryExecution().executedPlan().toString()
+        assert log.count() > 0
+    joined = plan[plan.index("ShuffledHashJoin"):]
+    log_exchange = next(line for line in joined.splitlines() if "Exchange" in line)
+    assert "hashpartitioning(user_id" in log_exchange and ", 200)" in log_exchange
