@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.ordering import number_in_groups, written
 from kestrel.llm.token_files import text_encoder, with_end
 from kestrel.llm.words import release_memory, squeezed, unsqueezed
-from kestrel.llm.wordwise import text_slices
+from kestrel.llm.wordwise import held, text_slices
 
 
 def best_boundaries(counts: np.ndarray, buckets: int) -> list[int]:
@@ -77,7 +77,7 @@ def _encoded_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_lengt
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoded = text_encoder(shared.value)
+        encoded = held(shared.value, lambda: text_encoder(shared.value))
         for batch in batches:
             for first, count in text_slices(batch):
                 ids, lengths = with_end(*encoded(batch.slice(first, count)), end_id)

@@ -77,17 +77,30 @@ class WordwiseEncoder:
     number of ids of each text.
 
     ``encode`` does so for words as ``split_words`` gives them; it returns ids,
-    and where the ids of each word begin and how many they are. Words are
-    remembered until they take ``most`` bytes; then the encoder begins anew.
+    and where the ids of each word begin and how many they are. When the
+    remembered words take ``most`` bytes, those that no later call used again
+    are forgotten: many words of a text never return.
     """
 
     def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]], most: int = 6_000_000):
         self.encode, self.most = encode, most
-        self._forget()
+        self.words, self.used = pa.array([], pa.binary()), np.empty(0, bool)
+        self.ids, self.starts, self.counts = (np.empty(0, kind) for kind in (np.uint32, np.int64, np.int64))
 
     def _forget(self) -> None:
-        self.words = pa.array([], pa.binary())
-        self.ids, self.starts, self.counts = (np.empty(0, kind) for kind in (np.uint32, np.int64, np.int64))
+        kept = self.used
+        if self.words.filter(pa.array(kept)).nbytes > self.most // 2:
+            kept = np.zeros_like(kept)
+        self.words = self.words.filter(pa.array(kept))
+        self.ids, ends = self._ids_of(np.flatnonzero(kept))
+        self.starts, self.counts = ends[:-1], np.diff(ends)
+        self.used = np.zeros(len(self.words), bool)
+
+    def _ids_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of remembered words laid end to end, and where each word's begin and the last ones end."""
+        counts = self.counts[places]
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        return self.ids[np.repeat(self.starts[places] - ends[:-1], counts) + np.arange(ends[-1])], ends
 
     def _learn(self, words: pa.Array) -> None:
         ids, starts, counts = self.encode(words)
@@ -95,19 +108,18 @@ class WordwiseEncoder:
         self.counts = np.concatenate((self.counts, counts))
         self.ids = np.concatenate((self.ids, ids.astype(np.uint32)))
         self.words = pa.concat_arrays([self.words, words])
+        self.used = np.concatenate((self.used, np.zeros(len(words), bool)))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, first = split_words(texts)
         coded = parts.dictionary_encode()
         place = pc.fill_null(pc.index_in(coded.dictionary, value_set=self.words), -1).to_numpy().copy()
         new = place < 0
+        self.used[place[~new]] = True
         if new.any():
             place[new] = len(self.words) + np.arange(new.sum())
             self._learn(coded.dictionary.filter(pa.array(new)))
-        of_part = place[coded.indices.to_numpy()]
-        counts = self.counts[of_part]
-        ends = np.concatenate(([0], np.cumsum(counts)))
-        ids = self.ids[np.repeat(self.starts[of_part] - ends[:-1], counts) + np.arange(ends[-1])]
+        ids, ends = self._ids_of(place[coded.indices.to_numpy()])
         if self.words.nbytes > self.most:
             self._forget()
         return ids, np.diff(ends[first])

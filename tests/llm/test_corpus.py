@@ -13,7 +13,7 @@ import pytest
 from kestrel.llm import (embedding_dedup, katz, line_quality, near_dedup, packing, sentencepiece_bpe, sharding, simple8b,
                          substring_dedup, token_files, toxicity)
 from kestrel.llm.sentencepiece_bpe import ByteBpe
-from kestrel.llm.wordwise import SPLIT_PATTERN
+from kestrel.llm.wordwise import SPLIT_PATTERN, WordwiseEncoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -262,3 +262,22 @@ def test_byte_bpe_gives_memory_back_after_each_slice(spark, monkeypatch):
     bpe = sentencepiece_bpe.ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     ids = list(bpe.encode(None)(iter([pa.array(["some words " * 50_000] * 6)])))
     assert len(released) == len(ids) > 1
+
+
+def test_encoder_remembers_the_words_that_return():
+    learned = []
+
+    def encode(words):
+        learned.extend(words.to_pylist())
+        sizes = np.array([len(w) for w in words.to_pylist()])
+        ids = np.frombuffer(b"".join(words.to_pylist()), np.uint8).astype(np.uint32)
+        return ids, np.cumsum(sizes) - sizes, sizes
+
+    encoder = WordwiseEncoder(encode, most=600)
+    for i in range(200):
+        texts = ["common words return", None, f"once{i:05} common"]
+        ids, lengths = encoder(pa.array(texts))
+        assert ids.astype(np.uint8).tobytes().decode() == "".join(t or "" for t in texts)
+        assert lengths.tolist() == [len(t or "") for t in texts]
+        assert encoder.words.nbytes <= 600
+    assert learned.count(b" return") == 1 and len(learned) < 450
